@@ -425,7 +425,9 @@ def extract_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arch.extract_archives(table(spark, tables_dir, "order_archives"))
 
 
-def _ingest(spark: SparkSession, tables_dir: str, label: str) -> tuple[TableStore, str, DataFrame]:
+def ingest(spark: SparkSession, tables_dir: str, label: str = "ingest") -> tuple[TableStore, str, DataFrame]:
+    """Land the archives into a fresh store; returns the store, its Bronze
+    folder and the stored manifest."""
     store = new_store(spark, label)
     bronze_dir = f"{store.root}/bronze"
     members = arch.extract_archives(table(spark, tables_dir, "order_archives"))
@@ -436,30 +438,30 @@ def _ingest(spark: SparkSession, tables_dir: str, label: str) -> tuple[TableStor
 
 def ingest_order_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all archive CSV members in one flat Bronze folder; the manifest."""
-    return _ingest(spark, tables_dir, "ingest")[2]
+    return ingest(spark, tables_dir, "ingest")[2]
 
 
 def ingest_audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit row appended by one ingest run."""
-    store, _, _ = _ingest(spark, tables_dir, "audit")
+    store, _, _ = ingest(spark, tables_dir, "audit")
     return store.read("ingest_audit")
 
 
 def archive_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order lines of the landed archive files."""
-    _, bronze_dir, _ = _ingest(spark, tables_dir, "archive_rows")
+    _, bronze_dir, _ = ingest(spark, tables_dir, "archive_rows")
     return arch.type_landed_lines(arch.read_landed_lines(spark, bronze_dir))
 
 
 def archive_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, lines of the wrong width, lines with bad values."""
-    _, bronze_dir, _ = _ingest(spark, tables_dir, "archive_bad")
+    _, bronze_dir, _ = ingest(spark, tables_dir, "archive_bad")
     return quality.malformed_lines(arch.read_landed_lines(spark, bronze_dir))
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives -> Bronze -> Silver -> Gold from empty stores; rows per layer."""
-    store, bronze_dir, _ = _ingest(spark, tables_dir, "full_refresh")
+    store, bronze_dir, _ = ingest(spark, tables_dir, "full_refresh")
     lines = arch.type_landed_lines(arch.read_landed_lines(spark, bronze_dir))
     bronze = store.write("bronze_lines", lines)
     result = pipeline.run_load(store, bronze, CUTOFF, RUN_TS)
