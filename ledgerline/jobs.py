@@ -29,7 +29,7 @@ from ledgerline.plans import gold, pipeline, quality, questions
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows, merge_silver
 from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
-from ledgerline.session import work_area
+from ledgerline.session import materialize, work_area
 from ledgerline.sources import archives as arch
 from ledgerline.sources.bronze import parse_order_lines
 from ledgerline.sources.tables import TableStore
@@ -58,9 +58,9 @@ def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """First Silver load of all Bronze lines, checkpointed because every
+    """First Silver load of all Bronze lines, written once because every
     Gold build reads it."""
-    return silver_first_load(typed_lines(spark, tables_dir), CUTOFF, run_ts).checkpoint()
+    return materialize(silver_first_load(typed_lines(spark, tables_dir), CUTOFF, run_ts), "silver")
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -71,9 +71,12 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
 def star(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> Star:
     """The star of one load over the prior dimensions, built in memory."""
     lines = silver(spark, tables_dir) if lines is None else lines
-    dates = gold.build_date_dimension(lines, table(spark, tables_dir, "prior_dimdate"))
-    customers = gold.build_customer_dimension(lines, table(spark, tables_dir, "prior_dimcustomer"))
-    products = gold.build_product_dimension(lines, table(spark, tables_dir, "prior_dimproduct"))
+    # Each dimension is written once before the fact, as a load stores them:
+    # later joins read real file sizes, so small dimensions are broadcast and
+    # large ones are joined by shuffle.
+    dates = materialize(gold.build_date_dimension(lines, table(spark, tables_dir, "prior_dimdate")), "dimdate")
+    customers = materialize(gold.build_customer_dimension(lines, table(spark, tables_dir, "prior_dimcustomer")), "dimcustomer")
+    products = materialize(gold.build_product_dimension(lines, table(spark, tables_dir, "prior_dimproduct")), "dimproduct")
     return Star(gold.build_fact(lines, customers, products, dates), customers, products, dates)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WINNER = "_ledgerline_winner"
+_RANK = "_ledgerline_rank"
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -18,20 +18,16 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     to any value; text compares by code point.  Rows tied on all of ``by`` are
     resolved by the remaining columns, so the result is deterministic.
 
-    This is an aggregation of ``max(struct(...))`` rather than a window: the
-    partial aggregate before the shuffle reduces every key to one row per
-    input partition, so a key holding a large share of all rows never lands
-    whole in one task.
+    Planned as ``row_number() = 1``, which Spark turns into a
+    ``WindowGroupLimit`` on both sides of the shuffle: before the exchange each
+    task keeps one row per key, so a key holding a large share of all rows
+    never reaches one task whole.
     """
     keys = list(keys)
     order = list(by) + [c for c in df.columns if c not in keys and c not in by]
-    winner = F.max(F.struct(*[F.col(c) for c in order])).alias(_WINNER)
-    return (
-        df.groupBy(*keys)
-        .agg(winner)
-        .select(*keys, *[F.col(f"{_WINNER}.{c}").alias(c) for c in order])
-        .select(*df.columns)
-    )
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    ranked = df.withColumn(_RANK, F.row_number().over(window))
+    return ranked.filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def null_safe_match(keys: Sequence[str], right_prefix: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import new_members
-from ledgerline.session import checkpoint_root
+from ledgerline.session import materialize
 
 _POS = "_ledgerline_pos"
 _PART = "_ledgerline_part"
@@ -34,15 +34,13 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], id_col: str, start: int
     ``order_by`` must identify rows.  A global ``row_number`` would run in a
     single task, so instead the rows are range-partitioned and sorted by the
     key, each row records its partition and position, and that layout is
-    fixed by a checkpoint.  Per-partition counts (one row per partition, a
+    fixed by writing the rows once to the shared checkpoint folder.  Per-partition counts (one row per partition, a
     bounded table that is broadcast) give each partition's starting offset.
     The numbering equals the global rank whatever the partition boundaries.
     """
-    checkpoint_root(df.sparkSession)
-    positioned = (
-        df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    positioned = materialize(
+        df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).withColumn(_POS, F.monotonically_increasing_id()),
+        "keys",
     )
     part = F.shiftright(F.col(_POS), _PARTITION_SHIFT)
     counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,17 @@ def work_area(spark: SparkSession, label: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint root and read
+    it back, cutting the lineage.
+
+    Used where a result is read several times or its row layout must be
+    fixed.  Unlike ``Dataset.checkpoint`` the rows are computed once (no
+    second pass to fill an RDD checkpoint) and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = work_area(spark, label)
+    df.write.mode("errorifexists").parquet(f"{path}/data")
+    return spark.read.parquet(f"{path}/data")
