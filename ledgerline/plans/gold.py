@@ -158,13 +158,18 @@ def lookup_product(lines: DataFrame, dim: DataFrame) -> DataFrame:
 
 def lookup_date(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Replace ``OrderDate`` and add ``DateKey``, both taken from the date row
-    with equal date, so a date missing from the dimension nulls both."""
+    with equal date, so a date missing from the dimension nulls both.
+
+    The lookup holds at most one row per calendar day (parsed dates have
+    four-digit years), a bound independent of the number of sales, so it is
+    broadcast and the sales lines are never shuffled for it."""
     dates = (
         dim.filter(F.col("OrderDate").isNotNull())
         .groupBy("OrderDate")
         .agg(F.max("DateKey").alias("DateKey"))
         .select(F.col("OrderDate").alias("_dim_OrderDate"), "DateKey")
     )
+    dates = F.broadcast(dates)
     joined = lines.join(dates, lines["OrderDate"] == dates["_dim_OrderDate"], "left")
     return joined.drop("OrderDate").withColumnRenamed("_dim_OrderDate", "OrderDate")
 

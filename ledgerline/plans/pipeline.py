@@ -46,7 +46,10 @@ def seed(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
 
 
 def load_silver(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Create Silver from the typed lines, or upsert them into it."""
+    """Create Silver from the typed lines, or upsert them into it.
+
+    The merge reads its source twice (matched rows and new keys); adaptive
+    execution reuses the source's shuffle, so it is computed once."""
     source = silver_first_load(typed, cutoff, run_ts)
     if store.exists(SILVER_TABLE):
         return store.write(SILVER_TABLE, merge_silver(store.read(SILVER_TABLE), source))

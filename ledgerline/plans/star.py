@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators import unique_on
 from ledgerline.schemas import FACT_COLUMNS
@@ -52,7 +53,9 @@ def product_lookup(star: Star) -> DataFrame:
 
 
 def date_lookup(star: Star) -> DataFrame:
-    return unique_on(star.date.select("DateKey", *DATE_ATTRIBUTES), "DateKey")
+    """One row per DateKey: at most one per calendar day, so it is always
+    small enough to broadcast."""
+    return F.broadcast(unique_on(star.date.select("DateKey", *DATE_ATTRIBUTES), "DateKey"))
 
 
 def placed_by(star: Star, df: DataFrame | None = None) -> DataFrame:
