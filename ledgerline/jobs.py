@@ -436,6 +436,13 @@ def ingest(spark: SparkSession, tables_dir: str, label: str = "ingest") -> tuple
     return store, bronze_dir, manifest
 
 
+def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After landing all archives: the Bronze files by name with their sizes,
+    listed from storage without reading their content."""
+    _, bronze_dir, _ = ingest(spark, tables_dir, "inventory")
+    return arch.file_inventory(spark, bronze_dir).select("file_name", F.col("length").alias("bytes"))
+
+
 def ingest_order_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all archive CSV members in one flat Bronze folder; the manifest."""
     return ingest(spark, tables_dir, "ingest")[2]

@@ -21,6 +21,11 @@ def distinct_count(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
+def rows_with_null(df: DataFrame, col: str) -> DataFrame:
+    """The rows where ``col`` is NULL (pushed down to the scan)."""
+    return df.filter(F.col(col).isNull())
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows, for a quick look."""
     return df.limit(n)

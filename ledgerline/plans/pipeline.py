@@ -103,6 +103,50 @@ def run_load(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_CUTO
     return load_gold(store, silver)
 
 
+class CheckFailed(RuntimeError):
+    """A data-quality check failed before the next layer was written."""
+
+
+def _require_empty(df: DataFrame, what: str) -> None:
+    if df.limit(1).count():
+        raise CheckFailed(what)
+
+
+def run_pipeline(
+    spark,
+    csv_glob: str,
+    store: TableStore,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    run_ts: dt.datetime | None = None,
+    header: bool = True,
+    strict: bool = False,
+) -> Star:
+    """Bronze CSV files -> Silver -> Gold in one call; safe to rerun.
+
+    With ``strict``, checks run before the next layer is written: Silver
+    must hold each key once, and after the dimensions are stored every
+    non-NULL fact key must find its dimension row before the fact is
+    written.  A failed check raises :class:`CheckFailed`.
+    """
+    from ledgerline.plans import quality
+    from ledgerline.sources.archives import read_orders_csv
+    from ledgerline.sources.bronze import parse_order_lines
+
+    typed = parse_order_lines(read_orders_csv(spark, csv_glob, header))
+    silver = load_silver(store, typed, cutoff, run_ts)
+    if strict:
+        _require_empty(quality.duplicate_keys(silver), "silver_orders holds a business key twice")
+    dates = load_date_dimension(store, silver)
+    customers = load_customer_dimension(store, silver)
+    products = load_product_dimension(store, silver)
+    if strict:
+        staged = gold.build_fact(silver, customers, products, dates)
+        orphans = quality.orphan_keys(Star(staged, customers, products, dates)).filter("unmatched > 0")
+        _require_empty(orphans, "a fact key points to no dimension row")
+    fact = load_fact(store, silver)
+    return Star(fact=fact, customer=customers, product=products, date=dates)
+
+
 def stored_star(store: TableStore) -> Star:
     return Star(
         fact=store.read(FACT_TABLE),

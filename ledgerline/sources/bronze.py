@@ -40,3 +40,9 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """
     others = [c for c in lines.columns if c not in ORDER_FIELDS]
     return lines.select(*others, *[typed_field(name) for name in ORDER_FIELDS])
+
+
+def with_source_file(df: DataFrame, col: str = "FileName") -> DataFrame:
+    """Add the base name of the file each row was read from, taken from the
+    scan's file metadata (so it works for any file-based source)."""
+    return df.withColumn(col, F.col("_metadata.file_name"))

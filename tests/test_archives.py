@@ -136,3 +136,8 @@ def test_full_refresh_counts(spark, tables):
     }
     assert got == want
     assert got["factsales_gold"] == got["silver_orders"]
+
+
+def test_inventory_lists_landed_files(spark, tables):
+    got = {r["file_name"]: r["bytes"] for r in jobs.landed_file_inventory(spark, tables).collect()}
+    assert got == {n: m[4] for n, m in expected_winners(tables).items()}

@@ -149,3 +149,23 @@ def test_unfinished_version_is_never_read(spark):
         store.write("t", bad)
     assert [r["v"] for r in store.read("t").collect()] == [1]
     assert store.version("t") == 1
+
+
+def test_strict_run_passes_clean_files(spark, folder):
+    store = store_for(spark)
+    star = pipeline.run_pipeline(spark, f"{folder}/*.csv", store, run_ts=dt.datetime(2024, 1, 1, tzinfo=UTC), strict=True)
+    assert star.fact.count() == 5
+
+
+def test_strict_run_stops_on_duplicate_silver_keys(spark, folder):
+    store = store_for(spark)
+    # A stored Silver table that already repeats a key, as an old faulty load might leave it.
+    bad = spark.createDataFrame([("SO9", 1), ("SO9", 1)], "SalesOrderNumber string, SalesOrderLineNumber int")
+    from ledgerline.plans.silver import empty_silver
+
+    template = empty_silver(spark)
+    rows = bad.select(*[F.col(c) if c in bad.columns else F.lit(None).cast(template.schema[c].dataType).alias(c) for c in template.columns])
+    store.write("silver_orders", rows)
+    with pytest.raises(pipeline.CheckFailed):
+        pipeline.run_pipeline(spark, f"{folder}/*.csv", store, run_ts=dt.datetime(2024, 1, 1, tzinfo=UTC), strict=True)
+    assert not store.exists("factsales_gold")
