@@ -81,73 +81,73 @@ def date_attrs(c: str) -> str:
     )
 
 
-def gold_ctes(prior_date: str = "prior_dimdate", prior_customer: str = "prior_dimcustomer", prior_product: str = "prior_dimproduct") -> str:
+def gold_ctes(prior_date: str = "prior_dimdate", prior_customer: str = "prior_dimcustomer", prior_product: str = "prior_dimproduct", silver: str = "silver", p: str = "") -> str:
     return f"""
-src_dates AS (
-  SELECT OrderDate, {date_attrs("OrderDate")} FROM (SELECT DISTINCT OrderDate FROM silver WHERE OrderDate IS NOT NULL)
+{p}src_dates AS (
+  SELECT OrderDate, {date_attrs("OrderDate")} FROM (SELECT DISTINCT OrderDate FROM {silver} WHERE OrderDate IS NOT NULL)
 ),
-dimdate AS (
+{p}dimdate AS (
   SELECT s.OrderDate, s.Day, s.Month, s.Year, s.mmmyyyy, s.yyyymm, s.DateKey
-    FROM {prior_date} p JOIN src_dates s ON p.OrderDate = s.OrderDate
+    FROM {prior_date} p JOIN {p}src_dates s ON p.OrderDate = s.OrderDate
   UNION ALL
   SELECT p.OrderDate, p.Day, p.Month, p.Year, p.mmmyyyy, p.yyyymm, CAST(NULL AS INTEGER)
-    FROM {prior_date} p WHERE p.OrderDate IS NULL OR p.OrderDate NOT IN (SELECT OrderDate FROM src_dates)
+    FROM {prior_date} p WHERE p.OrderDate IS NULL OR p.OrderDate NOT IN (SELECT OrderDate FROM {p}src_dates)
   UNION ALL
-  SELECT OrderDate, Day, Month, Year, mmmyyyy, yyyymm, DateKey FROM src_dates
+  SELECT OrderDate, Day, Month, Year, mmmyyyy, yyyymm, DateKey FROM {p}src_dates
     WHERE OrderDate NOT IN (SELECT OrderDate FROM {prior_date} WHERE OrderDate IS NOT NULL)
 ),
-new_customers AS (
-  SELECT DISTINCT CustomerName, Email FROM silver s
+{p}new_customers AS (
+  SELECT DISTINCT CustomerName, Email FROM {silver} s
   WHERE NOT EXISTS (SELECT 1 FROM {prior_customer} p WHERE p.CustomerName = s.CustomerName AND p.Email = s.Email)
 ),
-dimcustomer AS (
+{p}dimcustomer AS (
   SELECT CustomerName, Email, First, Last, CustomerID FROM {prior_customer}
   UNION ALL
   SELECT CustomerName, Email, string_split(CustomerName, ' ')[1], string_split(CustomerName, ' ')[2],
     CAST((SELECT COALESCE(MAX(CustomerID), 0) FROM {prior_customer}) + row_number() OVER (ORDER BY CustomerName, Email) AS BIGINT)
-  FROM new_customers
+  FROM {p}new_customers
 ),
-new_products AS (
-  SELECT DISTINCT Item FROM silver s
+{p}new_products AS (
+  SELECT DISTINCT Item FROM {silver} s
   WHERE Item IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {prior_product} p WHERE p.Item = s.Item)
 ),
-dimproduct AS (
+{p}dimproduct AS (
   SELECT Item, ItemName, ItemSize, ProductID FROM {prior_product}
   UNION ALL
   SELECT Item, trim(string_split(Item, ',')[1], ' '), trim(string_split(Item, ',')[2], ' '),
     CAST((SELECT COALESCE(MAX(ProductID), 0) FROM {prior_product}) + row_number() OVER (ORDER BY Item) AS BIGINT)
-  FROM new_products
+  FROM {p}new_products
 ),
-fact AS (
+{p}fact AS (
   SELECT s.SalesOrderNumber, s.SalesOrderLineNumber, c.CustomerID, p.ProductID, d.OrderDate, d.DateKey,
     s.Quantity, s.UnitPrice, s.Tax,
     TRY_CAST(round(s.Quantity * s.UnitPrice + s.Tax, 2) AS DECIMAL(18,2)) AS SalesAmount
-  FROM silver s
-  LEFT JOIN (SELECT CustomerName, Email, MIN(CustomerID) AS CustomerID FROM dimcustomer GROUP BY CustomerName, Email) c
+  FROM {silver} s
+  LEFT JOIN (SELECT CustomerName, Email, MIN(CustomerID) AS CustomerID FROM {p}dimcustomer GROUP BY CustomerName, Email) c
     ON c.CustomerName = s.CustomerName AND c.Email = s.Email
-  LEFT JOIN (SELECT Item, MIN(ProductID) AS ProductID FROM dimproduct WHERE Item IS NOT NULL GROUP BY Item) p ON p.Item = s.Item
-  LEFT JOIN (SELECT OrderDate, MAX(DateKey) AS DateKey FROM dimdate WHERE OrderDate IS NOT NULL GROUP BY OrderDate) d
+  LEFT JOIN (SELECT Item, MIN(ProductID) AS ProductID FROM {p}dimproduct WHERE Item IS NOT NULL GROUP BY Item) p ON p.Item = s.Item
+  LEFT JOIN (SELECT OrderDate, MAX(DateKey) AS DateKey FROM {p}dimdate WHERE OrderDate IS NOT NULL GROUP BY OrderDate) d
     ON d.OrderDate = s.OrderDate
 ),
-cust_by_id AS (
-  SELECT DISTINCT ON (CustomerID) CustomerID, CustomerName, Email, First, Last FROM dimcustomer
+{p}cust_by_id AS (
+  SELECT DISTINCT ON (CustomerID) CustomerID, CustomerName, Email, First, Last FROM {p}dimcustomer
   WHERE CustomerID IS NOT NULL ORDER BY CustomerID, CustomerName DESC NULLS LAST, Email DESC NULLS LAST
 ),
-prod_by_id AS (
-  SELECT DISTINCT ON (ProductID) ProductID, Item, ItemName, ItemSize FROM dimproduct
+{p}prod_by_id AS (
+  SELECT DISTINCT ON (ProductID) ProductID, Item, ItemName, ItemSize FROM {p}dimproduct
   WHERE ProductID IS NOT NULL ORDER BY ProductID, Item DESC NULLS LAST
 ),
-date_by_key AS (
-  SELECT DISTINCT ON (DateKey) DateKey, Day, Month, Year, mmmyyyy, yyyymm FROM dimdate
+{p}date_by_key AS (
+  SELECT DISTINCT ON (DateKey) DateKey, Day, Month, Year, mmmyyyy, yyyymm FROM {p}dimdate
   WHERE DateKey IS NOT NULL ORDER BY DateKey, Day DESC NULLS LAST
 ),
-wide AS (
+{p}wide AS (
   SELECT f.*, c.CustomerName, c.Email, c.First, c.Last, p.Item, p.ItemName, p.ItemSize,
     d.Day, d.Month, d.Year, d.mmmyyyy, d.yyyymm
-  FROM fact f
-  LEFT JOIN cust_by_id c ON c.CustomerID = f.CustomerID
-  LEFT JOIN prod_by_id p ON p.ProductID = f.ProductID
-  LEFT JOIN date_by_key d ON d.DateKey = f.DateKey
+  FROM {p}fact f
+  LEFT JOIN {p}cust_by_id c ON c.CustomerID = f.CustomerID
+  LEFT JOIN {p}prod_by_id p ON p.ProductID = f.ProductID
+  LEFT JOIN {p}date_by_key d ON d.DateKey = f.DateKey
 )"""
 
 
@@ -402,6 +402,30 @@ SELECT Year, ItemSize, CAST(SUM(Quantity) AS BIGINT) AS Quantity, CAST(SUM(Tax)
   CAST(SUM(SalesAmount) AS DECIMAL(28,2)) AS SalesAmount
 FROM wide WHERE Month = 12 GROUP BY Year, ItemSize
 """
+EMPTY_DATES = "(SELECT CAST(NULL AS DATE) AS OrderDate, 0 AS Day, 0 AS Month, 0 AS Year, '' AS mmmyyyy, '' AS yyyymm WHERE false)"
+EMPTY_CUSTOMERS = "(SELECT '' AS CustomerName, '' AS Email, '' AS First, '' AS Last, CAST(0 AS BIGINT) AS CustomerID WHERE false)"
+EMPTY_PRODUCTS = "(SELECT '' AS Item, '' AS ItemName, '' AS ItemSize, CAST(0 AS BIGINT) AS ProductID WHERE false)"
+MATCH_KEY = "t.SalesOrderNumber IS NOT DISTINCT FROM s.SalesOrderNumber AND t.SalesOrderLineNumber IS NOT DISTINCT FROM s.SalesOrderLineNumber"
+_SILVER_VALUES = ["OrderDate", "CustomerName", "Email", "Item", "Quantity", "UnitPrice", "Tax", "FileName", "IsFlagged"]
+
+# Run 1 loads the lines landed before 2020 into empty stores; run 2 merges the
+# lines landed from 2019-07 into Silver and rebuilds the star over run 1's
+# dimensions, so the final fact is the fact of the merged Silver.
+GOLD_TWO_BATCH_LOAD = with_ctes(
+    TYPED_LINES,
+    "run1_lines AS (SELECT * FROM typed_lines WHERE landed_at < TIMESTAMPTZ '2020-01-01 00:00:00+00')",
+    "run2_lines AS (SELECT * FROM typed_lines WHERE landed_at >= TIMESTAMPTZ '2019-07-01 00:00:00+00')",
+    silver_cte(RUN_TS, "run1_lines", "silver1"),
+    silver_cte(NEXT_RUN_TS, "run2_lines", "batch2"),
+    "silver AS (SELECT t.SalesOrderNumber, t.SalesOrderLineNumber, "
+    + ", ".join(f"CASE WHEN s.hit THEN s.{c} ELSE t.{c} END AS {c}" for c in _SILVER_VALUES)
+    + ", t.CreatedTS, CASE WHEN s.hit THEN s.ModifiedTS ELSE t.ModifiedTS END AS ModifiedTS"
+    + f" FROM silver1 t LEFT JOIN (SELECT *, true AS hit FROM batch2) s ON {MATCH_KEY}"
+    + f" UNION ALL SELECT {SILVER_COLS} FROM batch2 s WHERE NOT EXISTS (SELECT 1 FROM silver1 t WHERE {MATCH_KEY}))",
+    gold_ctes(EMPTY_DATES, EMPTY_CUSTOMERS, EMPTY_PRODUCTS, silver="silver1", p="r1_"),
+    gold_ctes("r1_dimdate", "r1_dimcustomer", "r1_dimproduct"),
+) + f" SELECT {FACT_COLS} FROM fact"
+
 RERUN_UNCHANGED = SILVER_BASE + """
 SELECT table_name, CAST(0 AS BIGINT) AS only_before, CAST(0 AS BIGINT) AS only_after,
   CAST(CASE WHEN table_name = 'silver_orders' THEN (SELECT COUNT(*) FROM silver) ELSE 0 END AS BIGINT) AS modified_changed
@@ -466,4 +490,5 @@ def all_queries() -> dict[str, str]:
         "compare_periods": COMPARE_PERIODS,
         "summarize_by_attributes": SUMMARIZE_BY_ATTRIBUTES,
         "rerun_unchanged": RERUN_UNCHANGED,
+        "gold_two_batch_load": GOLD_TWO_BATCH_LOAD,
     }
