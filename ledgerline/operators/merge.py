@@ -84,10 +84,16 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(_unmatched_source(source, target, keys).select(*target.columns))
 
 
+def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct values of the member columns (dates, name + e-mail pairs,
+    items); partial aggregation collapses repeats before the shuffle."""
+    return df.select(*cols).distinct()
+
+
 def new_members(stage: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct stage members whose natural key no existing row has.
 
     Matching is exact equality, so a NULL natural key matches nothing.
     """
     keys = list(keys)
-    return stage.select(*keys).distinct().join(existing.select(*keys), keys, "left_anti")
+    return distinct_members(stage, keys).join(existing.select(*keys), keys, "left_anti")

@@ -110,16 +110,26 @@ def build_date_dimension(silver: DataFrame, existing: DataFrame | None = None) -
 # Customer and product dimensions ---------------------------------------------------
 
 
+def split_name(df: DataFrame, col: str = "CustomerName") -> DataFrame:
+    """Add ``First`` and ``Last``: the first and second pieces of ``col`` split
+    at every space (``Last`` is NULL for one word, '' after a double space)."""
+    name = F.col(col)
+    return df.withColumns({"First": name_part(name, 0), "Last": name_part(name, 1)})
+
+
+def split_item(df: DataFrame, col: str = "Item") -> DataFrame:
+    """Add ``ItemName`` and ``ItemSize``: the first and second comma-separated
+    pieces of ``col``, space-trimmed; later pieces (a colour) are dropped."""
+    item = F.col(col)
+    return df.withColumns({"ItemName": item_part(item, 0), "ItemSize": item_part(item, 1)})
+
+
 def customer_attributes(members: DataFrame) -> DataFrame:
-    """``First`` and ``Last``: the first and second space-separated pieces."""
-    name = F.col("CustomerName")
-    return members.withColumns({"First": name_part(name, 0), "Last": name_part(name, 1)})
+    return split_name(members, "CustomerName")
 
 
 def product_attributes(members: DataFrame) -> DataFrame:
-    """``ItemName`` and ``ItemSize``: first and second comma-separated pieces."""
-    item = F.col("Item")
-    return members.withColumns({"ItemName": item_part(item, 0), "ItemSize": item_part(item, 1)})
+    return split_item(members, "Item")
 
 
 def build_customer_dimension(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
