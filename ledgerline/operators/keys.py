@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import new_members
@@ -34,22 +34,29 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], id_col: str, start: int
     ``order_by`` must identify rows.  A global ``row_number`` would run in a
     single task, so instead the rows are range-partitioned and sorted by the
     key, each row records its partition and position, and that layout is
-    fixed by writing the rows once to the shared checkpoint folder.  Per-partition counts (one row per partition, a
-    bounded table that is broadcast) give each partition's starting offset.
-    The numbering equals the global rank whatever the partition boundaries.
+    fixed by writing the rows once to the shared checkpoint folder.  The
+    per-partition counts (one number per partition) give each partition's
+    starting offset, joined back as a broadcast table of one row per
+    partition.  The numbering equals the global rank whatever the partition
+    boundaries.
     """
     positioned = materialize(
         df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).withColumn(_POS, F.monotonically_increasing_id()),
         "keys",
     )
     part = F.shiftright(F.col(_POS), _PARTITION_SHIFT)
-    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n")).collect()
+    # One (partition, count) pair per partition reaches the driver; the
+    # running totals become each partition's starting offset.
+    offsets, running = [], 0
+    for row in sorted(counts, key=lambda r: r[_PART]):
+        offsets.append((row[_PART], running))
+        running += row["_n"]
+    table = df.sparkSession.createDataFrame(offsets, f"{_PART} long, {_OFFSET} long")
     local = F.col(_POS) - F.shiftleft(F.col(_PART), _PARTITION_SHIFT)
     return (
         positioned.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
+        .join(F.broadcast(table), _PART)
         .withColumn(id_col, (F.lit(start) + F.col(_OFFSET) + local + 1).cast("long"))
         .drop(_POS, _PART, _OFFSET)
     )
