@@ -26,10 +26,14 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_date_keys(fact: DataFrame, silver: DataFrame) -> DataFrame:
     """Fact rows without a ``DateKey`` and the Silver order date of the same
-    key (NULL when the line had no readable date)."""
+    key (NULL when the line had no readable date).
+
+    Every fact row is built from exactly one Silver row with the same key,
+    so an inner join keeps each of them; unlike a left join it lets adaptive
+    execution broadcast whichever side turns out small."""
     missing = fact.filter(F.col("DateKey").isNull()).select(*ORDER_KEY)
     dates = silver.select(*[F.col(k).alias(f"_s_{k}") for k in ORDER_KEY], F.col("OrderDate").alias("silver_order_date"))
-    return missing.join(dates, null_safe_match(ORDER_KEY, "_s_"), "left").select(*ORDER_KEY, "silver_order_date")
+    return missing.join(dates, null_safe_match(ORDER_KEY, "_s_"), "inner").select(*ORDER_KEY, "silver_order_date")
 
 
 def date_key_unique(dim: DataFrame) -> DataFrame:

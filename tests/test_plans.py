@@ -43,3 +43,13 @@ def _nodes(plan):
         if node.nodeName() == "AdaptiveSparkPlan":
             stack.append(node.executedPlan())
     return out
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark):
+    from ledgerline.plans.silver import silver_first_load
+
+    df = silver_first_load(jobs.typed_lines(spark, data_dir("sf0.001")))
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(SalesOrderNumber" in line)
+    below = lines[exchange + 1]
+    assert "WindowGroupLimit" in below and below.rstrip().endswith("Partial")
