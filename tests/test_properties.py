@@ -15,14 +15,17 @@ def tables():
 
 
 def rows_under(spark, settings, fn):
-    saved = {k: spark.conf.get(k) for k in settings}
+    saved = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
         return normal_rows(fn().collect())
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 @pytest.mark.parametrize(
