@@ -329,8 +329,8 @@ SALES_ENTITY_ROWS = STAR_BASE + (
 )
 SALES_TOTALS = STAR_BASE + f" SELECT {REVENUE} AS revenue, {VOLUME} AS volume, CAST(SUM(Tax) AS DECIMAL(28,4)) AS tax, {LINES} AS lines, {ORDERS} AS orders FROM fact"
 SALES_AVERAGES = STAR_BASE + (
-    " SELECT SUM(CAST(SalesAmount AS DOUBLE)) / NULLIF(COUNT(SalesAmount), 0) AS avg_amount,"
-    " SUM(CAST(Quantity AS DOUBLE)) / NULLIF(COUNT(Quantity), 0) AS avg_quantity FROM fact"
+    " SELECT CAST(SUM(SalesAmount) AS DOUBLE) / NULLIF(COUNT(SalesAmount), 0) AS avg_amount,"
+    " CAST(SUM(Quantity) AS DOUBLE) / NULLIF(COUNT(Quantity), 0) AS avg_quantity FROM fact"
 )
 SALES_BY_DAY = STAR_BASE + f" SELECT DateKey, {LINES} AS lines, {VOLUME} AS volume, {REVENUE} AS revenue FROM fact GROUP BY DateKey"
 SALES_BY_MONTH = STAR_BASE + f" SELECT yyyymm, mmmyyyy, {LINES} AS lines, {VOLUME} AS volume, {REVENUE} AS revenue FROM wide GROUP BY yyyymm, mmmyyyy"

@@ -71,7 +71,8 @@ def sales_totals(star: Star) -> DataFrame:
 def sales_averages(star: Star) -> DataFrame:
     """Mean amount and quantity per line over non-NULL values, unrounded."""
     def mean(c: str) -> Column:
-        return F.try_divide(F.sum(F.col(c).cast("double")), F.count(c).cast("double")).alias(f"avg_{c}")
+        # The sum is exact (decimal or bigint); only the quotient is a double.
+        return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double")).alias(f"avg_{c}")
 
     return star.fact.agg(mean("SalesAmount"), mean("Quantity")).select(
         F.col("avg_SalesAmount").alias("avg_amount"), F.col("avg_Quantity").alias("avg_quantity")
