@@ -8,19 +8,14 @@ base name that lands, counting, typing) is ordinary Spark.
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
-import uuid
-import zipfile
-from typing import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import AUDIT, ORDER_FIELDS
+from ledgerline.sources.archive_tasks import extract_members, is_csv_member, land_members, split_lines
 from ledgerline.sources.bronze import typed_field
 
 MEMBERS = T.StructType(
@@ -43,62 +38,16 @@ LANDED_LINES = T.StructType(
     + [T.StructField(name, T.StringType()) for name in ORDER_FIELDS]
 )
 
-# Flush an output batch once it holds this many uncompressed bytes.
-_BATCH_BYTES = 64 * 1024 * 1024
 # Default pattern of landed order files: '.csv' in any letter case.
 CSV_GLOB = "*.[cC][sS][vV]"
 
 
-def is_csv_member(name: str, suffix: str = ".csv") -> bool:
-    return not name.endswith("/") and name.lower().endswith(suffix.lower())
-
-
-def _extract(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        [
-            ("archive_path", pa.string()),
-            ("position", pa.int32()),
-            ("member_path", pa.string()),
-            ("file_name", pa.string()),
-            ("bytes", pa.int64()),
-            ("content", pa.binary()),
-        ]
-    )
-    out = {name: [] for name in schema.names}
-    held = 0
-    for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as archive:
-                for position, info in enumerate(archive.infolist()):
-                    if not is_csv_member(info.filename, suffix):
-                        continue
-                    data = archive.read(info)
-                    for name, value in (
-                        ("archive_path", path),
-                        ("position", position),
-                        ("member_path", info.filename),
-                        ("file_name", info.filename.rsplit("/", 1)[-1]),
-                        ("bytes", len(data)),
-                        ("content", data),
-                    ):
-                        out[name].append(value)
-                    held += len(data)
-            if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
-                out = {name: [] for name in schema.names}
-                held = 0
-    if out["archive_path"]:
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
 def extract_archives(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
     """One row per archive member whose name ends with ``suffix`` (any case)
     and is not a directory: ``archive_path, position, member_path, file_name,
     bytes, content``.  ``position`` counts every entry of the archive in
     central-directory order; ``file_name`` is the base name."""
-    return archives.select("archive_path", "content").mapInArrow(lambda it: _extract(it, suffix), MEMBERS)
+    return archives.select("archive_path", "content").mapInArrow(lambda it: extract_members(it, suffix), MEMBERS)
 
 
 def landing_winners(members: DataFrame) -> DataFrame:
@@ -113,46 +62,12 @@ def landing_winners(members: DataFrame) -> DataFrame:
     return members.groupBy("file_name").agg(best.alias("w")).select("file_name", "w.*")
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    local = _local_path(path)
-    if local is not None:
-        return fs.LocalFileSystem(), local.rstrip("/")
-    filesystem, base = fs.FileSystem.from_uri(path)
-    return filesystem, base.rstrip("/")
-
-
-def _land(batches: Iterator[pa.RecordBatch], bronze_dir: str) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _filesystem(bronze_dir)
-    filesystem.create_dir(base, recursive=True)
-    for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content")
-        for i, name in enumerate(names):
-            # Write under a hidden temporary name, then rename: a retried task
-            # rewrites the same bytes and readers never see half a file.
-            temporary = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(temporary) as stream:
-                stream.write(contents[i].as_py())
-            filesystem.move(temporary, f"{base}/{name}")
-        yield batch.select(["file_name", "archive_path", "member_path", "bytes"])
-
-
 def land_bronze(winners: DataFrame, bronze_dir: str) -> DataFrame:
     """Write each winner's bytes unchanged as ``<bronze_dir>/<file_name>``,
     replacing a same-named file, and return the landed-file manifest.  The
     writes happen on the executors when the result is evaluated."""
     cols = winners.select("file_name", "archive_path", "member_path", "bytes", "content")
-    return cols.mapInArrow(lambda it: _land(it, bronze_dir), MANIFEST)
+    return cols.mapInArrow(lambda it: land_members(it, bronze_dir), MANIFEST)
 
 
 def file_inventory(spark: SparkSession, bronze_dir: str, glob: str = CSV_GLOB) -> DataFrame:
@@ -172,32 +87,6 @@ def ingest_audit(manifest: DataFrame, source: str, run_ts: dt.datetime) -> DataF
     ).select(*AUDIT.names)
 
 
-def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["file_name", "line_no", "fields"] + ORDER_FIELDS
-    types = [pa.string(), pa.int32(), pa.int32()] + [pa.string()] * len(ORDER_FIELDS)
-    schema = pa.schema(list(zip(names, types)))
-    for batch in batches:
-        out = {name: [] for name in names}
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            text = contents[i].as_py().decode("utf-8", errors="replace")
-            reader = csv.reader(io.StringIO(text, newline=""))
-            next(reader, None)  # header; columns bind by position
-            start = reader.line_num
-            for record in reader:
-                first_line = start + 1
-                start = reader.line_num
-                if not record:
-                    continue
-                out["file_name"].append(path.rsplit("/", 1)[-1])
-                out["line_no"].append(first_line - 1)
-                out["fields"].append(len(record))
-                for j, name in enumerate(ORDER_FIELDS):
-                    out[name].append(record[j] if j < len(record) else None)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
 def read_landed_lines(spark: SparkSession, bronze_dir: str, glob: str = CSV_GLOB) -> DataFrame:
     """Data lines of the landed CSV files as text, bound by position.
 
@@ -208,7 +97,7 @@ def read_landed_lines(spark: SparkSession, bronze_dir: str, glob: str = CSV_GLOB
     task that reads it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(bronze_dir)
-    return files.select("path", "content").mapInArrow(_split_lines, LANDED_LINES)
+    return files.select("path", "content").mapInArrow(split_lines, LANDED_LINES)
 
 
 def type_landed_lines(lines: DataFrame) -> DataFrame:
