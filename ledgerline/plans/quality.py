@@ -165,3 +165,36 @@ def multiset_difference(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))), F.lit(0)).cast("long").alias("only_before"),
         F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))), F.lit(0)).cast("long").alias("only_after"),
     )
+
+
+def malformed_csv_rows(spark, glob: str, header: bool = True) -> DataFrame:
+    """Per CSV file read by Spark's reader: ``rows``, ``wrong_width`` (lines
+    the reader marks corrupt because their field count does not fit the
+    nine-field schema) and ``bad_values`` (an unreadable typed value).
+
+    Spark refuses a query that reads only the corrupt-record column of a
+    file scan, so the parsed rows are written once before they are counted.
+    """
+    from pyspark.sql import types as T
+
+    from ledgerline.schemas import ORDER_FIELDS
+    from ledgerline.session import materialize
+
+    corrupt = "_corrupt_record"
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ORDER_FIELDS] + [T.StructField(corrupt, T.StringType())])
+    parsed = (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", corrupt)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(glob)
+        .withColumn("file_name", F.col("_metadata.file_name"))
+    )
+    flagged = bad_value_flags(materialize(parsed, "csv_rows"))
+    return flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(corrupt).isNotNull()).alias("wrong_width"),
+        F.count_if(F.col("bad")).alias("bad_values"),
+    )

@@ -169,3 +169,17 @@ def test_strict_run_stops_on_duplicate_silver_keys(spark, folder):
     with pytest.raises(pipeline.CheckFailed):
         pipeline.run_pipeline(spark, f"{folder}/*.csv", store, run_ts=dt.datetime(2024, 1, 1, tzinfo=UTC), strict=True)
     assert not store.exists("factsales_gold")
+
+
+def test_malformed_csv_rows(spark):
+    path = tempfile.mkdtemp(prefix="ledgerline-bad-")
+    with open(os.path.join(path, "2021.csv"), "w") as fh:
+        fh.write(
+            HEADER
+            + "SO1,1,2021-01-02,Ana,a@x.example,Cap,1,1.00,0.10\n"
+            + "SO1,2,2021-02-30,Ana,a@x.example,Cap,two,1.00,0.10\n"
+            + "SO1,3,2021-01-02,Ana,a@x.example\n"
+            + "SO1,4,2021-01-02,Ana,a@x.example,Cap,1,1.00,0.10,extra\n"
+        )
+    got = quality.malformed_csv_rows(spark, f"{path}/*.csv").collect()
+    assert [(r["file_name"], r["rows"], r["wrong_width"], r["bad_values"]) for r in got] == [("2021.csv", 4, 2, 1)]
