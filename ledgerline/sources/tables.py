@@ -13,7 +13,7 @@ Older versions are kept, as a table format's history would be.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,11 +27,18 @@ def _quote(identifier: str) -> str:
 
 @dataclass
 class TableStore:
-    """Tables of one catalog database whose data lives under ``root``."""
+    """Tables of one catalog database whose data lives under ``root``.
+
+    ``partitioning`` maps a table name to the columns its files are
+    partitioned by, e.g. ``{"factsales_gold": ["DateKey"]}``: a filter on the
+    date dimension then prunes fact partitions at run time (dynamic partition
+    pruning).  Tables not named are written unpartitioned.
+    """
 
     spark: SparkSession
     root: str
     database: str
+    partitioning: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -79,8 +86,12 @@ class TableStore:
         """Store ``df`` as the table's next version and return the table."""
         version = self.version(name) + 1
         path = self.version_path(name, version)
-        df.write.mode("overwrite").parquet(path)
-        self._point(name, path, df.schema)
+        by = [c for c in self.partitioning.get(name, []) if c in df.columns]
+        writer = df.write.mode("overwrite")
+        if by:
+            writer = writer.partitionBy(*by)
+        writer.parquet(path)
+        self._point(name, path, df.schema, by)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -104,15 +115,19 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns})")
         return self.read(name)
 
-    def _point(self, name: str, path: str, schema: T.StructType) -> None:
+    def _point(self, name: str, path: str, schema: T.StructType, partition_by=()) -> None:
         table = self.qualified(name)
-        if self.exists(name) and self._same_columns(self.read(name).schema, schema):
+        if not partition_by and self.exists(name) and self._same_columns(self.read(name).schema, schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(table)
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
+        ordered = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in ordered)
+        partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
 
     @staticmethod
     def _same_columns(a: T.StructType, b: T.StructType) -> bool:

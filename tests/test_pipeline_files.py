@@ -183,3 +183,20 @@ def test_malformed_csv_rows(spark):
         )
     got = quality.malformed_csv_rows(spark, f"{path}/*.csv").collect()
     assert [(r["file_name"], r["rows"], r["wrong_width"], r["bad_values"]) for r in got] == [("2021.csv", 4, 2, 1)]
+
+
+def test_partitioned_fact_is_pruned_by_a_date_filter(spark, folder):
+    root = tempfile.mkdtemp(prefix="ledgerline-part-")
+    store = TableStore(spark, root, f"part_{uuid.uuid4().hex[:8]}", partitioning={"factsales_gold": ["DateKey"]})
+    load(spark, store, folder, dt.datetime(2024, 1, 1, tzinfo=UTC))
+    with open(os.path.join(folder, "2020.csv"), "w") as fh:
+        fh.write(SECOND)
+    star = load(spark, store, folder, dt.datetime(2024, 1, 2, tzinfo=UTC))
+    assert star.fact.count() == 6
+    assert star.fact.agg(F.sum("SalesAmount")).first()[0] == D("7388.11")
+    from ledgerline.plans import questions
+
+    jan = questions.customer_month_sales(star, "Bo Reis", "bo@example.com", "202001")
+    assert [tuple(r)[2:] for r in jan.collect()] == [(1, 1, 1, D("3671.99"))]
+    plan = jan._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
