@@ -25,7 +25,6 @@ from ledgerline.plans.star import (
     Star,
     customer_lookup,
     date_lookup,
-    occurred_on,
     product_lookup,
 )
 from ledgerline.schemas import DEFAULT_MEASURES, SUMMABLE_MEASURES
@@ -292,8 +291,10 @@ def summarize(star: Star, by: Sequence[str], measures: Sequence[str] = DEFAULT_M
     """Sum the fact's summable measures by any dimension attributes, keeping
     only rows that satisfy the SQL condition ``where``.
 
-    The fact is first summed per foreign key of the dimensions involved, so
-    the joins and the filter see one row per key combination.
+    When the grouping and the condition use only dimension attributes and
+    fact keys, the fact is first summed per foreign key of the dimensions
+    involved, so the joins and the filter see one row per key combination.
+    A condition on other fact columns is applied to each sale instead.
     """
     unknown = [m for m in measures if m not in SUMMABLE_MEASURES]
     if unknown:
@@ -301,16 +302,16 @@ def summarize(star: Star, by: Sequence[str], measures: Sequence[str] = DEFAULT_M
     referenced = set(by) | (set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", where)) if where else set())
     dims = sorted({_DIMENSION_OF[c] for c in referenced if c in _DIMENSION_OF})
     fks = [_FOREIGN_KEY[d] for d in dims]
+    fact_columns = set(star.fact.columns)
+    row_filter = where is not None and any(c in fact_columns and c not in fks for c in referenced - set(by))
     fact_by = [c for c in by if c not in _DIMENSION_OF]
-    partial = star.fact.groupBy(*fks, *fact_by).agg(*[F.sum(m).alias(m) for m in measures])
+    if row_filter:
+        base = star.fact
+    else:
+        base = star.fact.groupBy(*fks, *fact_by).agg(*[F.sum(m).alias(m) for m in measures])
     lookups = {"customer": customer_lookup, "product": product_lookup, "date": date_lookup}
     for d in dims:
-        partial = partial.join(lookups[d](star), _FOREIGN_KEY[d], "left")
+        base = base.join(lookups[d](star), _FOREIGN_KEY[d], "left")
     if where:
-        partial = partial.filter(F.expr(where))
-    return partial.groupBy(*by).agg(*[F.sum(m).cast(_SUM_TYPES[m]).alias(m) for m in measures])
-
-
-# Period keys of the fact without a join, for callers that only need dates.
-def sales_with_periods(star: Star) -> DataFrame:
-    return occurred_on(star)
+        base = base.filter(F.expr(where))
+    return base.groupBy(*by).agg(*[F.sum(m).cast(_SUM_TYPES[m]).alias(m) for m in measures])

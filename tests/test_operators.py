@@ -83,3 +83,20 @@ def test_latest_rows_ranks_nulls_last(spark):
     df = spark.createDataFrame([(None, "a"), (3, "b"), (3, "a"), (1, "c")], "d int, k string")
     got = latest_rows(df, "d", 3, ["k"])
     assert rows(got, "rank") == [(1, 3, "a"), (2, 3, "b"), (3, 1, "c")]
+
+
+def test_summarize_with_a_filter_on_sale_columns(spark):
+    from ledgerline.plans.questions import summarize
+    from ledgerline.plans.star import Star
+
+    fact = spark.createDataFrame(
+        [("S1", 1, 1, 1, None, 20200101, 5, None, None, None), ("S2", 1, 1, 1, None, 20200101, 1, None, None, None)],
+        "SalesOrderNumber string, SalesOrderLineNumber int, CustomerID long, ProductID long, OrderDate date, DateKey int,"
+        " Quantity int, UnitPrice decimal(18,4), Tax decimal(18,4), SalesAmount decimal(18,2)",
+    )
+    dates = spark.createDataFrame([(None, 1, 1, 2020, "Jan-2020", "202001", 20200101)], "OrderDate date, Day int, Month int, Year int, mmmyyyy string, yyyymm string, DateKey int")
+    customers = spark.createDataFrame([], "CustomerName string, Email string, First string, Last string, CustomerID long")
+    products = spark.createDataFrame([], "Item string, ItemName string, ItemSize string, ProductID long")
+    star = Star(fact, customers, products, dates)
+    assert [tuple(r) for r in summarize(star, ["Year"], ["Quantity"], "Quantity > 2").collect()] == [(2020, 5)]
+    assert [tuple(r) for r in summarize(star, ["Year"], ["Quantity"], "Month = 1").collect()] == [(2020, 6)]
