@@ -56,9 +56,12 @@ def expected_lines(tables):
     return rows
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
+def tables(request):
+    path = data_dir(request.param)
+    if not os.path.exists(os.path.join(path, "order_archives.parquet")):
+        pytest.skip("no archives")
+    return path
 
 
 def test_extract_members(spark, tables):

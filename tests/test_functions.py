@@ -2,7 +2,10 @@
 
 import datetime as dt
 import decimal
+import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -104,3 +107,41 @@ def test_sales_amount_overflow_is_null(spark):
 def test_flag_before(spark):
     days = [dt.date(2019, 7, 31), dt.date(2019, 8, 1), None]
     assert one_column(spark, days, flag_before, "d date") == [True, False, False]
+
+
+def python_int(text):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def python_decimal(text):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,4})?", text):
+        return None
+    value = D(text)
+    return value if abs(value) < D(10) ** 14 else None
+
+
+def python_date(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[5:7]), int(text[8:10]))
+    except ValueError:
+        return None
+
+
+TEXT = st.one_of(
+    st.text(alphabet="0123456789+-. ax", max_size=14),
+    st.from_regex(r"\A[+-]?[0-9]{1,12}(\.[0-9]{0,6})?\Z"),
+    st.from_regex(r"\A(19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]\Z"),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=60))
+def test_parsers_match_a_direct_reading_of_the_rules(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = df.select(parse_int(F.col("s")), parse_decimal(F.col("s")), parse_date(F.col("s"))).collect()
+    assert [tuple(r) for r in got] == [(python_int(v), python_decimal(v), python_date(v)) for v in values]
