@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
-from ledgerline.operators import distinct_count, latest_rows, max_key, new_members, preview
+from ledgerline.operators import latest_rows, max_key, new_members, preview
 from ledgerline.plans import gold, pipeline, quality, questions
-from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows, merge_silver
+from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
 from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
 from ledgerline.session import materialize, work_area

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import AUDIT, ORDER_FIELDS
-from ledgerline.sources.archive_tasks import extract_members, is_csv_member, land_members, split_lines
+from ledgerline.sources.archive_tasks import extract_members, land_members, split_lines
 from ledgerline.sources.bronze import typed_field
 
 MEMBERS = T.StructType(
