@@ -484,6 +484,26 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("measure").alias("layer"), F.col("value").alias("rows"))
 
 
+def strict_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives -> Bronze files read by Spark's CSV reader -> a strict load
+    that checks Silver keys and fact links before each next write; rows per
+    layer.  Agrees with :func:`full_refresh_run`, which splits the same files
+    in Python."""
+    store, bronze_dir, _ = ingest(spark, tables_dir, "strict_refresh")
+    glob = f"{bronze_dir}/{arch.CSV_GLOB}"
+    result = pipeline.run_pipeline(spark, glob, store, CUTOFF, RUN_TS, strict=True)
+    return quality.layer_counts(
+        {
+            "bronze_lines": arch.read_orders_csv(spark, glob),
+            "silver_orders": store.read(pipeline.SILVER_TABLE),
+            "dimdate_gold": result.date,
+            "dimcustomer_gold": result.customer,
+            "dimproduct_gold": result.product,
+            "factsales_gold": result.fact,
+        }
+    ).select(F.col("measure").alias("layer"), F.col("value").alias("rows"))
+
+
 # Reruns -----------------------------------------------------------------------------------
 
 

@@ -144,3 +144,9 @@ def test_full_refresh_counts(spark, tables):
 def test_inventory_lists_landed_files(spark, tables):
     got = {r["file_name"]: r["bytes"] for r in jobs.landed_file_inventory(spark, tables).collect()}
     assert got == {n: m[4] for n, m in expected_winners(tables).items()}
+
+
+def test_spark_csv_route_agrees_with_python_splitting(spark, tables):
+    strict = {r["layer"]: r["rows"] for r in jobs.strict_refresh_run(spark, tables).collect()}
+    python_split = {r["layer"]: r["rows"] for r in jobs.full_refresh_run(spark, tables).collect()}
+    assert strict == python_split
