@@ -28,10 +28,11 @@ def max_key_value(df: DataFrame, id_col: str) -> int:
     return int(max_key(df, id_col).first()[0])
 
 
-def assign_keys(df: DataFrame, order_by: Sequence[str], id_col: str, start: int = 0) -> DataFrame:
+def assign_keys(df: DataFrame, order_by: Sequence[str], id_col: str, start: int | DataFrame = 0) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
-    ``order_by`` must identify rows.  A global ``row_number`` would run in a
+    ``start`` is a number or a one-row ``max_key`` result.  ``order_by``
+    must identify rows.  A global ``row_number`` would run in a
     single task, so instead the rows are range-partitioned and sorted by the
     key, each row records its partition and position, and that layout is
     fixed by writing the rows once to the shared checkpoint folder.  The
@@ -45,11 +46,18 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], id_col: str, start: int
         "keys",
     )
     part = F.shiftright(F.col(_POS), _PARTITION_SHIFT)
-    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
+    if isinstance(start, DataFrame):
+        # The base key arrives as one extra row (partition -1) of the same
+        # small result, so no separate job is needed for it.
+        counts = counts.unionByName(start.select(F.lit(-1).cast("long").alias(_PART), F.col("max_key").alias("_n")))
     # One (partition, count) pair per partition reaches the driver; the
     # running totals become each partition's starting offset.
+    rows = sorted(counts.collect(), key=lambda r: r[_PART])
+    if rows and rows[0][_PART] == -1:
+        start, rows = rows[0]["_n"], rows[1:]
     offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r[_PART]):
+    for row in rows:
         offsets.append((row[_PART], running))
         running += row["_n"]
     table = df.sparkSession.createDataFrame(offsets, f"{_PART} long, {_OFFSET} long")
@@ -76,7 +84,7 @@ def extend_dimension(
     Returns the whole dimension in the existing table's column order.
     """
     fresh = new_members(stage, existing, natural_key)
-    keyed = assign_keys(fresh, natural_key, id_col, start=max_key_value(existing, id_col))
+    keyed = assign_keys(fresh, natural_key, id_col, start=max_key(existing, id_col))
     if derive is not None:
         keyed = derive(keyed)
     return existing.unionByName(keyed.select(*existing.columns))
