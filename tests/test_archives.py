@@ -150,3 +150,13 @@ def test_spark_csv_route_agrees_with_python_splitting(spark, tables):
     strict = {r["layer"]: r["rows"] for r in jobs.strict_refresh_run(spark, tables).collect()}
     python_split = {r["layer"]: r["rows"] for r in jobs.full_refresh_run(spark, tables).collect()}
     assert strict == python_split
+
+
+def test_spark_csv_silver_equals_python_split_silver(spark, tables):
+    from ledgerline.plans.silver import silver_first_load
+    from ledgerline.sources.bronze import parse_order_lines
+
+    _, bronze, _ = jobs.ingest(spark, tables, "test_csv_routes")
+    by_python = silver_first_load(arch.type_landed_lines(arch.read_landed_lines(spark, bronze)), jobs.CUTOFF, jobs.RUN_TS)
+    by_spark = silver_first_load(parse_order_lines(arch.read_orders_csv(spark, f"{bronze}/{arch.CSV_GLOB}")), jobs.CUTOFF, jobs.RUN_TS)
+    assert normal_rows(by_spark.collect()) == normal_rows(by_python.collect())
