@@ -50,10 +50,12 @@ QUESTION_MONTH = "202003"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A Parquet table of the tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze order lines with typed fields."""
     return parse_order_lines(table(spark, tables_dir, "order_lines"))
 
 
@@ -64,6 +66,7 @@ def silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
+    """An empty table store in a fresh folder and catalog database."""
     root = work_area(spark, label)
     return TableStore(spark, root, f"ledgerline_{label}_{uuid.uuid4().hex[:8]}")
 
@@ -244,6 +247,7 @@ def evolve_date_dimension_schema(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    """A new store holding the prior dimensions as its starting state."""
     store = new_store(spark, label)
     pipeline.seed(
         store,
@@ -257,6 +261,7 @@ def _seeded_store(spark: SparkSession, tables_dir: str, label: str) -> TableStor
 
 
 def _stored_load(spark: SparkSession, tables_dir: str, label: str) -> Star:
+    """One full load of the Bronze lines into a seeded store."""
     store = _seeded_store(spark, tables_dir, label)
     return pipeline.run_load(store, typed_lines(spark, tables_dir), CUTOFF, RUN_TS)
 
@@ -352,18 +357,22 @@ def sales_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall revenue, volume, tax, lines and orders."""
     return questions.sales_totals(star(spark, tables_dir))
 
 
 def sales_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean line amount and mean quantity per sale line."""
     return questions.sales_averages(star(spark, tables_dir))
 
 
 def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, volume and revenue per DateKey."""
     return questions.sales_by_period(star(spark, tables_dir), "day")
 
 
 def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, volume and revenue per calendar month."""
     return questions.sales_by_period(star(spark, tables_dir), "month")
 
 
@@ -373,42 +382,52 @@ def sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, orders, volume and revenue per customer."""
     return questions.sales_by_customer(star(spark, tables_dir))
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, volume and revenue per product."""
     return questions.sales_by_product(star(spark, tables_dir))
 
 
 def customer_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One customer's sales in one month, as a chat question would ask."""
     return questions.customer_month_sales(star(spark, tables_dir), QUESTION_CUSTOMER, QUESTION_EMAIL, QUESTION_MONTH)
 
 
 def purchase_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and first and last order date per customer."""
     return questions.purchase_frequency(star(spark, tables_dir))
 
 
 def average_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per order (not per line) for each month."""
     return questions.average_ticket(star(spark, tables_dir), "month")
 
 
 def customer_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's three most bought products by volume."""
     return questions.customer_top_products(star(spark, tables_dir), 3)
 
 
 def best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products by volume."""
     return questions.best_sellers(star(spark, tables_dir), 10, "volume")
 
 
 def sales_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, volume and revenue per product size."""
     return questions.sales_by_size(star(spark, tables_dir))
 
 
 def product_period_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's monthly revenue and volume with its rank in the month."""
     return questions.product_period_sales(star(spark, tables_dir), "month")
 
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month revenue change against the previous calendar month."""
     return questions.compare_periods(star(spark, tables_dir), 1)
 
 
