@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontaminate import find_leaks
+from ledgerline.llm.html_text import extract_text, learn_weights
 from ledgerline.llm.jaccard_join import near_duplicate_groups
 from ledgerline.llm.line_dedup import remove_repeated_lines
 from ledgerline.llm.mixture import mix_sources
+from ledgerline.llm.neighbours import nearest_neighbours as find_neighbours
 from ledgerline.llm.quality import fit_quality
 from ledgerline.llm.toxicity import fit_toxicity
+from ledgerline.llm.warc import base32_sha1, page_records, read_archives, write_archives
+from ledgerline.session import materialize, work_area
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +71,28 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality(documents, table(spark, tables_dir, "labels"), allowed=fold(5) != 0)
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
     return model.score(documents.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return find_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size, digest and kind of every record."""
+    folder = f"{work_area(spark, 'warc')}/archives"
+    write_archives(page_records(table(spark, tables_dir, "pages"), date="2024-01-01T00:00:00Z"), folder)
+    content = [F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")]
+    records = materialize(read_archives(spark, folder).select("page_id", "record_type", "refers_to", *content), "warc-records")
+    stored = records.filter("record_type = 'response'")
+    original = stored.filter("page_id is not null").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    revisits = records.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(original, "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return stored.select(columns).union(revisits.select(columns))
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    pages = table(spark, tables_dir, "pages")
+    text = extract_text(F.col("html"), learn_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
