@@ -12,6 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from ledgerline.session import materialize
 
 #: After these a line or clause ends.
 ENDS = ("\n", ". ", ", ", "; ", ": ", "! ", "? ", "。", "！", "？", "，", "；")
@@ -30,27 +33,37 @@ def lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, pattern)).otherwise(F.split(marked, MARK))
 
 
-def _windows(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """``key``, ``doc_id``, ``text_key`` and ``at`` (first line, from 1) of every run of lines."""
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), lines(F.col(text)).alias("lines")).filter(F.size("lines") >= WINDOW)
-    at = F.sequence(F.lit(1), F.size("lines") - WINDOW + 1)
-    run = F.transform(at, lambda i: F.array_join(F.slice("lines", i, WINDOW), ""))
-    runs = rows.select("doc_id", "text_key", F.posexplode(run).alias("before", "run")).select("doc_id", "text_key", F.trim("run", F.lit(" \r\n")).alias("run"), (F.col("before") + 1).alias("at"))
-    return runs.filter(F.length("run") >= min_chars).select(F.xxhash64("run").alias("key"), "doc_id", "text_key", "at")
+def _runs(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``keys``: the hash of every run of lines, NULL for short ones."""
+    # A passage may end its line in one place and go on in another.
+    line = lambda x: F.struct(F.xxhash64(F.trim(F.replace(x, F.lit("\n"), F.lit(" ")))).alias("hash"), F.length(x).alias("chars"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.transform(lines(F.col(text)), line).alias("lines"))
+
+    def key(i):
+        run = [F.col("lines")[i + k] for k in range(WINDOW)]
+        return F.when(reduce(Column.__add__, (x["chars"] for x in run)) >= min_chars, F.xxhash64(*(x["hash"] for x in run)))
+
+    starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
+    return rows.select("doc_id", "text_key", F.transform(starts, key).alias("keys"))
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``text_key`` and ``starts``: where later occurrences of repeated runs begin.
 
-    Occurrences are ordered by document id (NULL first), text hash and
-    position.  Rows that agree in id and text are one document.
+    Occurrences are ordered by document id and position; ids that are not
+    whole numbers, and NULL, by their hash.  Rows that share an id count as
+    one document.
     """
-    windows = _windows(documents, doc_id, text, min_chars)
-    place = F.struct("doc_id", "text_key", "at")
-    counted = windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    stored = materialize(_runs(documents, doc_id, text, min_chars), "line-runs")
+    whole = isinstance(stored.schema["doc_id"].dataType, IntegralType)
+    order = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("doc_id")) if whole else F.xxhash64("doc_id")
+    # One number for document and position, which Spark can keep in a hash aggregation.
+    place = (order.cast("decimal(20,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("before")).alias("place")
+    runs = stored.select("doc_id", "text_key", F.posexplode("keys").alias("before", "key")).filter("key is not null")
+    counted = runs.select("key", place).groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     repeated = counted.filter("first < last").select("key", "first")
-    later = windows.join(repeated, "key").filter(place > F.col("first"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("starts"))
+    later = runs.select("key", "doc_id", "text_key", "before", place).join(repeated, "key").filter("place > first")
+    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.col("before") + 1).alias("starts"))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS, counts: bool = True) -> DataFrame:
