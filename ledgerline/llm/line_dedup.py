@@ -8,6 +8,8 @@ first occurrence, and all lines covered by later ones are removed.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,32 +49,39 @@ def _runs(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataF
     return rows.select("doc_id", "text_key", F.transform(starts, key).alias("keys"))
 
 
-def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``starts``: where later occurrences of repeated runs begin.
+def _places(stored: DataFrame) -> tuple[Callable[[Column], Column], int | Decimal]:
+    """How document ids are ordered, and the number of places that each document gets.
 
-    Occurrences are ordered by document id and position; ids that are not
-    whole numbers, and NULL, by their hash.  Rows that share an id count as
-    one document.
+    Order and position make one number.  It is a long where the ids allow,
+    which keeps the shuffles small, and a decimal otherwise.
     """
-    stored = materialize(_runs(documents, doc_id, text, min_chars), "line-runs")
-    whole = isinstance(stored.schema["doc_id"].dataType, IntegralType)
-    order = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("doc_id")) if whole else F.xxhash64("doc_id")
-    # One number for document and position, which Spark can keep in a hash aggregation.
-    place = (order.cast("decimal(20,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("before")).alias("place")
-    runs = stored.select("doc_id", "text_key", F.posexplode("keys").alias("before", "key")).filter("key is not null")
-    counted = runs.select("key", place).groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    repeated = counted.filter("first < last").select("key", "first")
-    later = runs.select("key", "doc_id", "text_key", "before", place).join(repeated, "key").filter("place > first")
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.col("before") + 1).alias("starts"))
+    most = 10**9
+    if isinstance(stored.schema["doc_id"].dataType, IntegralType):
+        low, high, size = stored.agg(F.min("doc_id"), F.max("doc_id"), F.max(F.size("keys"))).first()
+        if high is None or (low >= 0 and (high + 2) * (size + 1) < 2**62):
+            last = (high or 0) + 1
+            return lambda c: F.coalesce(c.cast("long"), F.lit(last).cast("long")), (size or 0) + 1
+        return lambda c: F.coalesce(c.cast("long"), F.xxhash64(c)).cast("decimal(20,0)"), Decimal(most)
+    return lambda c: F.xxhash64(c).cast("decimal(20,0)"), Decimal(most)
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS, counts: bool = True) -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``; adds ``n_lines`` and ``n_removed`` if ``counts``.
 
-    Texts of fewer than three lines, empty and NULL texts stay as they are.
+    Occurrences are ordered by document id (NULL last) and position; ids
+    that are not whole numbers by their hash.  Rows that share an id count
+    as one document.  Texts of fewer than three lines, empty and NULL texts
+    stay as they are.
     """
-    starts = repeated_lines(documents, doc_id, text, min_chars).withColumnsRenamed({"doc_id": "_id", "text_key": "_text_key", "starts": "_starts"})
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_key"))
+    stored = materialize(_runs(documents, doc_id, text, min_chars), "line-runs")
+    order, size = _places(stored)
+    runs = stored.select("text_key", order(F.col("doc_id")).alias("order"), F.posexplode("keys").alias("before", "key")).filter("key is not null")
+    runs = runs.select("key", "text_key", (F.col("order") * F.lit(size) + F.col("before")).alias("place"))
+    counted = runs.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    later = runs.join(counted.filter("first < last").select("key", "first"), "key").filter("place > first")
+    before = F.pmod("place", F.lit(size))
+    starts = later.groupBy(F.call_function("div", F.col("place") - before, F.lit(size)).alias("_order"), F.col("text_key").alias("_text_key")).agg(F.collect_set(before.cast("int") + 1).alias("_starts"))
+    same = (order(F.col(doc_id)).cast("long") == F.col("_order")) & (F.xxhash64(text) == F.col("_text_key"))
     joined = documents.join(starts, same, "left").withColumn("_lines", lines(F.col(text)))
     covered = F.array_distinct(F.flatten(F.transform("_starts", lambda i: F.sequence(i, i + WINDOW - 1))))
     kept = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "_covered")
@@ -80,4 +89,4 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     out = {text: F.when(changed, F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i)), "")).otherwise(F.col(text))}
     if counts:
         out |= {"n_lines": F.size("_lines").cast("long"), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
-    return joined.withColumn("_covered", covered).withColumns(out).drop("_id", "_text_key", "_starts", "_lines", "_covered")
+    return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_covered")
