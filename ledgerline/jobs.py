@@ -119,7 +119,7 @@ def split_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar attributes of every distinct valid Bronze order date."""
-    return gold.observed_dates(typed_lines(spark, tables_dir))
+    return gold.observed_dates(typed_lines(spark, tables_dir)).select("OrderDate", "DateKey", "Day", "Month", "Year", "mmmyyyy", "yyyymm")
 
 
 def malformed_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

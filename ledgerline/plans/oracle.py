@@ -182,7 +182,7 @@ SPLIT_ITEM = with_ctes(TYPED_LINES) + (
     " FROM (SELECT DISTINCT Item FROM typed_lines WHERE Item IS NOT NULL)"
 )
 DATE_ATTRIBUTES = with_ctes(TYPED_LINES) + (
-    f" SELECT OrderDate, {date_attrs('OrderDate')} FROM (SELECT DISTINCT OrderDate FROM typed_lines WHERE OrderDate IS NOT NULL)"
+    f" SELECT OrderDate, DateKey, Day, Month, Year, mmmyyyy, yyyymm FROM (SELECT OrderDate, {date_attrs('OrderDate')} FROM (SELECT DISTINCT OrderDate FROM typed_lines WHERE OrderDate IS NOT NULL))"
 )
 _BAD = " OR ".join(
     f"(NULLIF(o.{c}, '') IS NOT NULL AND t.{c} IS NULL)"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import uuid
 import zipfile
@@ -92,6 +93,9 @@ def land_members(batches: Iterator[pa.RecordBatch], bronze_dir: str) -> Iterator
     for batch in batches:
         names = batch.column("file_name").to_pylist()
         contents = batch.column("content")
+        hidden = [name for name in names if name.startswith(("_", "."))]
+        if hidden:
+            raise ValueError(f"Spark does not read files whose names start with '_' or '.': {hidden[:5]}")
         for i, name in enumerate(names):
             # Write under a hidden temporary name, then rename: a retried task
             # rewrites the same bytes and readers never see half a file.
@@ -102,6 +106,30 @@ def land_members(batches: Iterator[pa.RecordBatch], bronze_dir: str) -> Iterator
         yield batch.select(["file_name", "archive_path", "member_path", "bytes"])
 
 
+def csv_records(text: str) -> Iterator[tuple[int, list[str]]]:
+    """Fields of every record, with the number (from 0) of its first line.
+
+    A quoted field may go on in the next lines, but only where that completes
+    the record and none of those lines is a record of its own.  So a quote
+    that is never closed costs its own line and no others.
+    """
+    csv.field_size_limit(2**31 - 1)
+    lines = re.split("\r\n|\n|\r", text)
+    width = len(ORDER_FIELDS)
+    opening = [i for i, line in enumerate(lines) if line.count('"') % 2]
+    closing = dict(zip(opening, opening[1:]))
+    i = 0
+    while i < len(lines):
+        record, used = next(csv.reader([lines[i]]), []), 1
+        end = closing.get(i)
+        if end is not None and not any(len(next(csv.reader([line]), [])) >= width for line in lines[i + 1 : end + 1]):
+            joined = next(csv.reader(["\n".join(lines[i : end + 1])]))
+            if len(joined) == width:
+                record, used = joined, end + 1 - i
+        yield i, record
+        i += used
+
+
 def split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["file_name", "line_no", "fields"] + ORDER_FIELDS
     types = [pa.string(), pa.int32(), pa.int32()] + [pa.string()] * len(ORDER_FIELDS)
@@ -112,16 +140,11 @@ def split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = batch.column("content")
         for i, path in enumerate(paths):
             text = contents[i].as_py().decode("utf-8", errors="replace")
-            reader = csv.reader(io.StringIO(text, newline=""))
-            next(reader, None)  # header; columns bind by position
-            start = reader.line_num
-            for record in reader:
-                first_line = start + 1
-                start = reader.line_num
-                if not record:
+            for line_no, record in csv_records(text):
+                if not record or line_no == 0:  # columns bind by position, so the header is not read
                     continue
                 out["file_name"].append(path.rsplit("/", 1)[-1])
-                out["line_no"].append(first_line - 1)
+                out["line_no"].append(line_no)
                 out["fields"].append(len(record))
                 for j, name in enumerate(ORDER_FIELDS):
                     out[name].append(record[j] if j < len(record) else None)

@@ -115,6 +115,7 @@ def read_orders_csv(spark: SparkSession, glob: str, header: bool = True) -> Data
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(glob)

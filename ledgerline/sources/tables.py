@@ -7,6 +7,8 @@ Spark has committed the whole folder is the catalog table moved to it with
 ``ALTER TABLE ... SET LOCATION``.  Readers always see a complete version:
 a write that stops halfway leaves an uncommitted folder that nothing points
 to, and the previous version stays readable until the new one is complete.
+A session whose catalog does not know a table finds its latest complete
+version in storage, so stored tables outlive the session that wrote them.
 Older versions are kept, as a table format's history would be.
 """
 
@@ -49,9 +51,32 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"{_quote(self.database)}.{_quote(name)}"
 
-    def exists(self, name: str) -> bool:
+    def _known(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether the table is stored; registers it where the catalog lacks it."""
+        if self._known(name):
+            return True
+        complete = [v for v, done in self._versions(name).items() if done]
+        if not complete:
+            return False
+        path = self.version_path(name, max(complete))
+        df = self.spark.read.parquet(path)
+        self._point(name, path, df.schema, [c for c in self.partitioning.get(name, []) if c in df.columns])
+        return True
+
+    def _versions(self, name: str) -> dict[int, bool]:
+        """Version folders in storage, and whether Spark committed each."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return {}
+        paths = [s.getPath() for s in fs.listStatus(folder)]
+        found = {_VERSION.search(p.toString()): p for p in paths}
+        return {int(m.group(1)): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for m, p in found.items() if m}
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
@@ -84,10 +109,10 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the table's next version and return the table."""
-        version = self.version(name) + 1
+        version = max([self.version(name), *self._versions(name)]) + 1
         path = self.version_path(name, version)
         by = [c for c in self.partitioning.get(name, []) if c in df.columns]
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if by:
             writer = writer.partitionBy(*by)
         writer.parquet(path)
@@ -117,7 +142,7 @@ class TableStore:
 
     def _point(self, name: str, path: str, schema: T.StructType, partition_by=()) -> None:
         table = self.qualified(name)
-        if not partition_by and self.exists(name) and self._same_columns(self.read(name).schema, schema):
+        if not partition_by and self._known(name) and self._same_columns(self.read(name).schema, schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(table)
             return

@@ -21,7 +21,7 @@ D = decimal.Decimal
 UTC = dt.timezone.utc
 HEADER = "SalesOrderNumber,SalesOrderLineNumber,OrderDate,CustomerName,Email,Item,Quantity,UnitPrice,Tax\n"
 FIRST = HEADER + (
-    'SO1,1,2019-07-31," Ana Lima "," ANA@Example.com ","Mountain-100 Black, 42",1,3399.99,271.9992\n'
+    'SO1,1,2019-07-31," Ana Lima "," ANA@Example.com ","Lantern 7 Black, 42",1,3399.99,271.9992\n'
     "SO1,2,2019-07-31,Ana Lima,ana@example.com,Water Bottle,2,4.99,0.7984\n"
     "SO1,2,2019-07-31,Ana Lima,ana@example.com,Water Bottle,2,4.99,0.7984\n"
     'SO2,1,2019-08-01,,,"Jersey, M, Blue",1,1.00,0.005\n'
@@ -30,7 +30,7 @@ FIRST = HEADER + (
 )
 SECOND = HEADER + (
     "SO1,2,2019-07-31,Ana Lima,ana@example.com,Water Bottle,5,4.99,1.996\n"
-    'SO5,1,2020-01-15,Bo Reis,bo@example.com,"Mountain-100 Black, 44",1,3399.99,271.9992\n'
+    'SO5,1,2020-01-15,Bo Reis,bo@example.com,"Lantern 7 Black, 44",1,3399.99,271.9992\n'
 )
 
 
@@ -74,7 +74,7 @@ def test_two_loads(spark, folder):
     products = {r["Item"]: (r["ItemName"], r["ItemSize"], r["ProductID"]) for r in star.product.collect()}
     assert products == {
         "Jersey, M, Blue": ("Jersey", "M", 1),
-        "Mountain-100 Black, 42": ("Mountain-100 Black", "42", 2),
+        "Lantern 7 Black, 42": ("Lantern 7 Black", "42", 2),
         "Water Bottle": ("Water Bottle", None, 3),
     }
     flagged = by_key(silver, "IsFlagged")
@@ -94,7 +94,7 @@ def test_two_loads(spark, folder):
     ids = {r["CustomerName"]: r["CustomerID"] for r in star.customer.collect()}
     assert ids["Bo Reis"] == 5 and ids["Ana Lima"] == 1 and ids["Unknown"] == 4
     pids = {r["Item"]: r["ProductID"] for r in star.product.collect()}
-    assert pids["Mountain-100 Black, 44"] == 4 and pids["Water Bottle"] == 3
+    assert pids["Lantern 7 Black, 44"] == 4 and pids["Water Bottle"] == 3
     assert star.date.count() == 3
 
     before = {name: store.version(name) for name in ["silver_orders", *pipeline.GOLD_TABLES]}
