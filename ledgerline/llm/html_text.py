@@ -101,7 +101,7 @@ def learn_weights(pages: DataFrame, page_html: str = "html", rows: int = TRAININ
                 for name, text, inside, aside in pieces(page):
                     (inner if inside and not aside else outer)[name] += 1 if name else len(text.split())
             names = sorted({*inner, *outer})
-            yield pd.DataFrame({"name": names, "inner": [inner[n] for n in names], "outer": [outer[n] for n in names]})
+            yield pd.DataFrame({"name": pd.Series(names, dtype=object), "inner": [inner[n] for n in names], "outer": [outer[n] for n in names]})
 
     counts = labelled.mapInPandas(count, "name string, inner long, outer long").groupBy("name").agg(F.sum("inner").alias("inner"), F.sum("outer").alias("outer"))
     common = counts.orderBy(F.desc(F.col("inner") + F.col("outer")), "name").limit(200).collect()

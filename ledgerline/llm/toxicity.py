@@ -89,12 +89,10 @@ def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, label in zip(frame["text"], frame["label"]):
             found = {t for w in set(_WORD.findall(text.lower())) for t in terms(plain(w))}
             (toxic if label else clean).update(found)
-    kept = [t for t, n in toxic.items() if n]
-    yield pd.DataFrame({"term": kept, "toxic": [toxic[t] for t in kept], "clean": [clean[t] for t in kept]})
-    rest = [t for t in clean if t not in toxic]
-    for start in range(0, len(rest), 100_000):
-        part = rest[start : start + 100_000]
-        yield pd.DataFrame({"term": part, "toxic": 0, "clean": [clean[t] for t in part]})
+    known = list(toxic.keys() | clean.keys())
+    for start in range(0, len(known), 100_000):
+        part = known[start : start + 100_000]
+        yield pd.DataFrame({"term": pd.Series(part, dtype=object), "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
