@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,17 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, root, f"ledgerline_{label}_{uuid.uuid4().hex[:8]}")
 
 
-def star(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> Star:
-    """The star of one load over the prior dimensions, built in memory."""
+DIMENSIONS = ("customer", "product", "date")
+
+
+def star(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None, dimensions: Sequence[str] = DIMENSIONS) -> Star:
+    """The star of one load over the prior dimensions, built in memory.
+
+    Only the named ``dimensions`` are built; the fact lacks the keys of the others."""
     lines = silver(spark, tables_dir) if lines is None else lines
-    dates = gold.build_date_dimension(lines, table(spark, tables_dir, "prior_dimdate"))
-    customers = gold.build_customer_dimension(lines, table(spark, tables_dir, "prior_dimcustomer"))
-    products = gold.build_product_dimension(lines, table(spark, tables_dir, "prior_dimproduct"))
-    return Star(gold.build_fact(lines, customers, products, dates), customers, products, dates)
+    builders = {"customer": gold.build_customer_dimension, "product": gold.build_product_dimension, "date": gold.build_date_dimension}
+    built = {name: builders[name](lines, table(spark, tables_dir, f"prior_dim{name}")) if name in dimensions else None for name in DIMENSIONS}
+    return Star(gold.build_fact(lines, *built.values()), **built)
 
 
 # Bronze -----------------------------------------------------------------------------------
@@ -316,7 +321,7 @@ def date_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows without a date link and their Silver order date."""
     lines = silver(spark, tables_dir)
-    return quality.null_date_keys(star(spark, tables_dir, lines).fact, lines)
+    return quality.null_date_keys(star(spark, tables_dir, lines, ["date"]).fact, lines)
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +343,9 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             "fact_rows": s.fact,
         }
     )
-    totals = counts.groupBy().pivot("measure", ["bronze_lines", "silver_rows"]).agg(F.first("value"))
+    # Only the two stored tables are counted again, which reads no rows.
+    stored = quality.layer_counts({"bronze_lines": table(spark, tables_dir, "order_lines"), "silver_rows": lines})
+    totals = stored.groupBy().pivot("measure", ["bronze_lines", "silver_rows"]).agg(F.first("value"))
     removed = totals.select(F.lit("dedup_removed").alias("measure"), (F.col("bronze_lines") - F.col("silver_rows")).alias("value"))
     return counts.unionByName(removed)
 
@@ -358,82 +365,82 @@ def sales_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall revenue, volume, tax, lines and orders."""
-    return questions.sales_totals(star(spark, tables_dir))
+    return questions.sales_totals(star(spark, tables_dir, dimensions=[]))
 
 
 def sales_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean line amount and mean quantity per sale line."""
-    return questions.sales_averages(star(spark, tables_dir))
+    return questions.sales_averages(star(spark, tables_dir, dimensions=[]))
 
 
 def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, volume and revenue per DateKey."""
-    return questions.sales_by_period(star(spark, tables_dir), "day")
+    return questions.sales_by_period(star(spark, tables_dir, dimensions=["date"]), "day")
 
 
 def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, volume and revenue per calendar month."""
-    return questions.sales_by_period(star(spark, tables_dir), "month")
+    return questions.sales_by_period(star(spark, tables_dir, dimensions=["date"]), "month")
 
 
 def sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by year, from raw Bronze lines through Silver and the star."""
-    return questions.sales_by_period(star(spark, tables_dir), "year")
+    return questions.sales_by_period(star(spark, tables_dir, dimensions=["date"]), "year")
 
 
 def sales_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, orders, volume and revenue per customer."""
-    return questions.sales_by_customer(star(spark, tables_dir))
+    return questions.sales_by_customer(star(spark, tables_dir, dimensions=["customer"]))
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, volume and revenue per product."""
-    return questions.sales_by_product(star(spark, tables_dir))
+    return questions.sales_by_product(star(spark, tables_dir, dimensions=["product"]))
 
 
 def customer_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One customer's sales in one month, as a chat question would ask."""
-    return questions.customer_month_sales(star(spark, tables_dir), QUESTION_CUSTOMER, QUESTION_EMAIL, QUESTION_MONTH)
+    return questions.customer_month_sales(star(spark, tables_dir, dimensions=["customer", "date"]), QUESTION_CUSTOMER, QUESTION_EMAIL, QUESTION_MONTH)
 
 
 def purchase_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, lines and first and last order date per customer."""
-    return questions.purchase_frequency(star(spark, tables_dir))
+    return questions.purchase_frequency(star(spark, tables_dir, dimensions=["customer", "date"]))
 
 
 def average_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per order (not per line) for each month."""
-    return questions.average_ticket(star(spark, tables_dir), "month")
+    return questions.average_ticket(star(spark, tables_dir, dimensions=["date"]), "month")
 
 
 def customer_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's three most bought products by volume."""
-    return questions.customer_top_products(star(spark, tables_dir), 3)
+    return questions.customer_top_products(star(spark, tables_dir, dimensions=["customer", "product"]), 3)
 
 
 def best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products by volume."""
-    return questions.best_sellers(star(spark, tables_dir), 10, "volume")
+    return questions.best_sellers(star(spark, tables_dir, dimensions=["product"]), 10, "volume")
 
 
 def sales_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, volume and revenue per product size."""
-    return questions.sales_by_size(star(spark, tables_dir))
+    return questions.sales_by_size(star(spark, tables_dir, dimensions=["product"]))
 
 
 def product_period_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's monthly revenue and volume with its rank in the month."""
-    return questions.product_period_sales(star(spark, tables_dir), "month")
+    return questions.product_period_sales(star(spark, tables_dir, dimensions=["product", "date"]), "month")
 
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month revenue change against the previous calendar month."""
-    return questions.compare_periods(star(spark, tables_dir), 1)
+    return questions.compare_periods(star(spark, tables_dir, dimensions=["date"]), 1)
 
 
 def summarize_by_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December sums of the sale measures by year and item size."""
-    return questions.summarize(star(spark, tables_dir), ["Year", "ItemSize"], ["Quantity", "Tax", "SalesAmount"], "Month = 12")
+    return questions.summarize(star(spark, tables_dir, dimensions=["product", "date"]), ["Year", "ItemSize"], ["Quantity", "Tax", "SalesAmount"], "Month = 12")
 
 
 # Archives ---------------------------------------------------------------------------------

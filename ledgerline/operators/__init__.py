@@ -5,7 +5,7 @@ the sales model."""
 from ledgerline.operators.dedup import keep_greatest, null_safe_match
 from ledgerline.operators.keys import assign_keys, extend_dimension, max_key, max_key_value
 from ledgerline.operators.merge import distinct_members, insert_missing, merge_into, new_members, upsert_all, upsert_columns
-from ledgerline.operators.summary import distinct_count, latest_rows, preview, row_count, rows_with_null, unique_on
+from ledgerline.operators.summary import distinct_count, latest_rows, preview, row_count, rows_with_null, splittable, unique_on
 
 __all__ = [
     "assign_keys",
@@ -23,6 +23,7 @@ __all__ = [
     "preview",
     "row_count",
     "rows_with_null",
+    "splittable",
     "unique_on",
     "upsert_all",
     "upsert_columns",

@@ -50,3 +50,12 @@ def unique_on(df: DataFrame, key: str) -> DataFrame:
     never repeat a fact row in a join.
     """
     return keep_greatest(df.filter(F.col(key).isNotNull()), [key], [c for c in df.columns if c != key])
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """A grouped ``lookup``, evened out so that a join shuffles it by itself.
+
+    Spark splits a hot key of a sort-merge join only where both sides come
+    straight from the join's own shuffle; a grouping in between prevents it.
+    """
+    return lookup.hint("rebalance")

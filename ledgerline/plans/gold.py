@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import date_key, item_part, month_label, name_part, sales_amount, year_month
-from ledgerline.operators import extend_dimension, merge_into
+from ledgerline.operators import extend_dimension, merge_into, splittable
 from ledgerline.schemas import (
     AMOUNT,
     CUSTOMER_KEY,
@@ -157,13 +157,13 @@ def lookup_customer(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Add ``CustomerID`` by exact name + e-mail; NULL matches nothing."""
     ids = dim.filter(F.col("CustomerName").isNotNull() & F.col("Email").isNotNull())
     ids = ids.groupBy(*CUSTOMER_KEY).agg(F.min("CustomerID").alias("CustomerID"))
-    return lines.join(ids, CUSTOMER_KEY, "left")
+    return lines.join(splittable(ids), CUSTOMER_KEY, "left")
 
 
 def lookup_product(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Add ``ProductID`` by exact item text; a NULL item gets NULL."""
     ids = dim.filter(F.col("Item").isNotNull()).groupBy("Item").agg(F.min("ProductID").alias("ProductID"))
-    return lines.join(ids, "Item", "left")
+    return lines.join(splittable(ids), "Item", "left")
 
 
 def lookup_date(lines: DataFrame, dim: DataFrame) -> DataFrame:
@@ -184,13 +184,23 @@ def lookup_date(lines: DataFrame, dim: DataFrame) -> DataFrame:
     return joined.drop("OrderDate").withColumnRenamed("_dim_OrderDate", "OrderDate")
 
 
-def build_fact(silver: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per Silver line with the dimension keys and ``SalesAmount``."""
-    lines = silver.select(*ORDER_KEY, "OrderDate", *CUSTOMER_KEY, "Item", "Quantity", "UnitPrice", "Tax")
-    keyed = lookup_date(lookup_product(lookup_customer(lines, customers), products), dates)
-    return keyed.withColumn(
-        "SalesAmount", sales_amount(F.col("Quantity"), F.col("UnitPrice"), F.col("Tax"))
-    ).select(*FACT_COLUMNS)
+def build_fact(silver: DataFrame, customers: DataFrame | None, products: DataFrame | None, dates: DataFrame | None) -> DataFrame:
+    """One row per Silver line with the dimension keys and ``SalesAmount``.
+
+    The columns that come from a dimension given as ``None`` are left out."""
+    keyed = silver.select(*ORDER_KEY, "OrderDate", *CUSTOMER_KEY, "Item", "Quantity", "UnitPrice", "Tax")
+    missing = set()
+    for dim, lookup, columns in (
+        (customers, lookup_customer, {"CustomerID"}),
+        (products, lookup_product, {"ProductID"}),
+        (dates, lookup_date, {"OrderDate", "DateKey"}),
+    ):
+        if dim is None:
+            missing |= columns
+        else:
+            keyed = lookup(keyed, dim)
+    amount = sales_amount(F.col("Quantity"), F.col("UnitPrice"), F.col("Tax"))
+    return keyed.withColumn("SalesAmount", amount).select(*[c for c in FACT_COLUMNS if c not in missing])
 
 
 def merge_fact(existing: DataFrame, fact: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import unreadable
 from ledgerline.operators.dedup import null_safe_match
+from ledgerline.operators.summary import splittable
 from ledgerline.plans.star import Star
 from ledgerline.schemas import ORDER_KEY
 from ledgerline.sources.bronze import TYPED_FIELDS, typed_field
@@ -92,7 +93,7 @@ def orphan_keys(star: Star) -> DataFrame:
     marked = star.fact.select("CustomerID", "ProductID", "DateKey")
     for name, key, dim in relationships:
         keys = dim.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"_hit_{name}", F.lit(True))
-        marked = marked.join(keys, key, "left")
+        marked = marked.join(splittable(keys), key, "left")
     counts = marked.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         *[F.count_if(F.col(key).isNull()).alias(f"null_{name}") for name, key, _ in relationships],

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import unique_on
+from ledgerline.operators import splittable, unique_on
 from ledgerline.schemas import FACT_COLUMNS
 
 CUSTOMER_ATTRIBUTES = ["CustomerName", "Email", "First", "Last"]
@@ -38,10 +38,12 @@ SALES_ENTITY = [
 
 @dataclass(frozen=True)
 class Star:
+    """A fact and its dimensions; one that a question does not read may be ``None``."""
+
     fact: DataFrame
-    customer: DataFrame
-    product: DataFrame
-    date: DataFrame
+    customer: DataFrame | None
+    product: DataFrame | None
+    date: DataFrame | None
 
 
 def customer_lookup(star: Star) -> DataFrame:
@@ -60,12 +62,12 @@ def date_lookup(star: Star) -> DataFrame:
 
 def placed_by(star: Star, df: DataFrame | None = None) -> DataFrame:
     """Sales -> Customer."""
-    return (star.fact if df is None else df).join(customer_lookup(star), "CustomerID", "left")
+    return (star.fact if df is None else df).join(splittable(customer_lookup(star)), "CustomerID", "left")
 
 
 def includes_product(star: Star, df: DataFrame | None = None) -> DataFrame:
     """Sales -> Product."""
-    return (star.fact if df is None else df).join(product_lookup(star), "ProductID", "left")
+    return (star.fact if df is None else df).join(splittable(product_lookup(star)), "ProductID", "left")
 
 
 def occurred_on(star: Star, df: DataFrame | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import assign_keys, keep_greatest, merge_into
+from ledgerline.plans.gold import build_fact
+from ledgerline.plans.quality import orphan_keys
 from ledgerline.plans.questions import customer_top_products, sales_by_customer
-from ledgerline.plans.star import Star
+from ledgerline.plans.star import Star, star_wide_view
 
 SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,3 +105,23 @@ def test_assign_keys_with_many_members(skewed):
     df = skewed.createDataFrame([(n,) for n in names], "name string").repartition(7)
     got = {r["name"]: r["id"] for r in assign_keys(df, ["name"], "id", start=10).collect()}
     assert got == {n: 11 + i for i, n in enumerate(sorted(names))}
+
+
+def test_joins_split_a_hot_customer(skewed):
+    """Made-up sales of which one customer places a third."""
+    i = F.col("id").cast("int")
+    customer = F.when(i % 3 == 0, 1).otherwise(i % 900 + 2).cast("string")
+    lines = skewed.range(0, 60000, 1, 8).select(
+        F.concat(F.lit("SO"), i).alias("SalesOrderNumber"), F.lit(1).alias("SalesOrderLineNumber"), F.lit(None).cast("date").alias("OrderDate"),
+        customer.alias("CustomerName"), customer.alias("Email"), (i % 50).cast("string").alias("Item"), F.lit(2).alias("Quantity"),
+        F.lit(3).cast("decimal(18,4)").alias("UnitPrice"), F.lit(1).cast("decimal(18,4)").alias("Tax"),
+    )
+    customers = skewed.range(1, 903).select(*[F.col("id").cast("string").alias(c) for c in ("CustomerName", "Email", "First", "Last")], F.col("id").alias("CustomerID"))
+    products = skewed.range(50).select(*[F.col("id").cast("string").alias(c) for c in ("Item", "ItemName", "ItemSize")], F.col("id").alias("ProductID"))
+    dates = skewed.createDataFrame([], "OrderDate date, Day int, Month int, Year int, mmmyyyy string, yyyymm string, DateKey int")
+    fact = build_fact(lines, customers, products, dates)
+    stored = lines.select("SalesOrderNumber", "SalesOrderLineNumber", "OrderDate", F.col("CustomerName").cast("long").alias("CustomerID"), F.col("Item").cast("long").alias("ProductID"), F.lit(None).cast("int").alias("DateKey"), "Quantity", "UnitPrice", "Tax", F.lit(7).cast("decimal(18,2)").alias("SalesAmount"))
+    star = Star(stored, customers, products, dates)
+    for name, df, rows in (("fact", fact, 60000), ("wide view", star_wide_view(star), 60000), ("orphans", orphan_keys(star), 3)):
+        assert len(df.collect()) == rows
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), name
