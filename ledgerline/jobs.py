@@ -28,7 +28,7 @@ from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
 from ledgerline.plans import gold, pipeline, quality, questions
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
-from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, star_wide_view
+from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
 from ledgerline.session import materialize, work_area
 from ledgerline.sources import archives as arch
@@ -360,6 +360,12 @@ def sales_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entity_view(star(spark, tables_dir), "sales").select(*SALES_ENTITY)
 
 
+def master_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Customer, Product and Date entities of the business vocabulary, for
+    readers that do not know the Gold tables."""
+    return master_entities(star(spark, tables_dir))
+
+
 # Questions --------------------------------------------------------------------------------
 
 

@@ -327,6 +327,12 @@ STAR_WIDE_VIEW = STAR_BASE + " SELECT * FROM wide"
 SALES_ENTITY_ROWS = STAR_BASE + (
     " SELECT SalesOrderNumber, SalesOrderLineNumber, CustomerID, ProductID, OrderDate, Quantity, UnitPrice, Tax, SalesAmount FROM fact"
 )
+MASTER_ENTITY_ROWS = STAR_BASE + """
+SELECT 'Customer' AS entity, CustomerID AS id, CustomerName, Email, First, Last, NULL AS Item, NULL AS ItemName, NULL AS ItemSize,
+  NULL AS OrderDate, NULL AS Day, NULL AS Month, NULL AS Year, NULL AS mmmyyyy, NULL AS yyyymm FROM dimcustomer
+UNION ALL SELECT 'Product', ProductID, NULL, NULL, NULL, NULL, Item, ItemName, ItemSize, NULL, NULL, NULL, NULL, NULL, NULL FROM dimproduct
+UNION ALL SELECT 'Date', DateKey, NULL, NULL, NULL, NULL, NULL, NULL, NULL, OrderDate, Day, Month, Year, mmmyyyy, yyyymm FROM dimdate
+"""
 SALES_TOTALS = STAR_BASE + f" SELECT {REVENUE} AS revenue, {VOLUME} AS volume, CAST(SUM(Tax) AS DECIMAL(28,4)) AS tax, {LINES} AS lines, {ORDERS} AS orders FROM fact"
 SALES_AVERAGES = STAR_BASE + (
     " SELECT CAST(SUM(SalesAmount) AS DOUBLE) / NULLIF(COUNT(SalesAmount), 0) AS avg_amount,"
@@ -473,6 +479,7 @@ def all_queries() -> dict[str, str]:
         "layer_counts": LAYER_COUNTS,
         "star_wide_view": STAR_WIDE_VIEW,
         "sales_entity_rows": SALES_ENTITY_ROWS,
+        "master_entity_rows": MASTER_ENTITY_ROWS,
         "sales_totals": SALES_TOTALS,
         "sales_averages": SALES_AVERAGES,
         "sales_by_day": SALES_BY_DAY,

@@ -90,3 +90,15 @@ def entity_view(star: Star, entity: str = "sales") -> DataFrame:
         "date": lambda: star.date.select("DateKey", "OrderDate", *DATE_ATTRIBUTES),
     }
     return views[entity]()
+
+
+def master_entities(star: Star) -> DataFrame:
+    """Every customer, product and date as one row: ``entity``, ``id`` and the
+    entity's properties; those of the other entities are NULL."""
+    keys = {"customer": "CustomerID", "product": "ProductID", "date": "DateKey"}
+    parts = [
+        entity_view(star, name).withColumnRenamed(key, "id").withColumns({"entity": F.lit(name.capitalize()), "id": F.col("id").cast("long")})
+        for name, key in keys.items()
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.select("entity", "id", *CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES, "OrderDate", *DATE_ATTRIBUTES)

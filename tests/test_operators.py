@@ -13,6 +13,7 @@ from ledgerline.operators import (
     max_key,
     merge_into,
     new_members,
+    preview,
 )
 
 
@@ -79,6 +80,12 @@ def test_extend_dimension_keeps_keys_and_numbers_above_max(spark):
     assert rows(got, "pid") == [("z", 3), ("b", 7), ("a", 8), ("c", 9)]
 
 
+def test_preview_returns_rows_of_the_table(spark):
+    df = spark.range(30)
+    assert len({r["id"] for r in preview(df, 10).collect()} & set(range(30))) == 10
+    assert preview(df.limit(3), 10).count() == 3
+
+
 def test_latest_rows_ranks_nulls_last(spark):
     df = spark.createDataFrame([(None, "a"), (3, "b"), (3, "a"), (1, "c")], "d int, k string")
     got = latest_rows(df, "d", 3, ["k"])
