@@ -141,6 +141,13 @@ def silver_first_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.load_silver(store, typed_lines(spark, tables_dir), CUTOFF, RUN_TS)
 
 
+def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only sound Bronze lines into Silver; one row per problem of the
+    lines that were set aside."""
+    rejected = pipeline.load_valid_lines(new_store(spark, "quarantine"), table(spark, tables_dir, "order_lines"), CUTOFF, RUN_TS)
+    return rejected.select("file_name", "line_no", F.inline("problems"))
+
+
 def silver_merge_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A later load upserted into the stored prior Silver table."""
     store = new_store(spark, "silver_merge")

@@ -195,6 +195,17 @@ MALFORMED_ORDER_ROWS = with_ctes(TYPED_LINES) + (
     " FROM order_lines o JOIN typed_lines t ON t.file_name = o.file_name AND t.line_no = o.line_no"
     " GROUP BY o.file_name"
 )
+QUARANTINE_ORDER_LINES = with_ctes(TYPED_LINES) + " UNION ALL ".join(
+    [
+        f" SELECT file_name, line_no, '{c}' AS column_name, 'missing' AS problem, NULL AS value FROM order_lines WHERE COALESCE({c}, '') = ''"
+        for c in ("SalesOrderNumber", "SalesOrderLineNumber")
+    ]
+    + [
+        f" SELECT o.file_name, o.line_no, '{c}', 'unreadable', o.{c} FROM order_lines o JOIN typed_lines t ON t.file_name = o.file_name AND t.line_no = o.line_no"
+        f" WHERE o.{c} <> '' AND t.{c} IS NULL"
+        for c in ("SalesOrderLineNumber", "OrderDate", "Quantity", "UnitPrice", "Tax")
+    ]
+)
 SILVER_FIRST_LOAD = SILVER_BASE + f" SELECT {SILVER_COLS} FROM silver"
 SILVER_MERGE_PRIOR = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS)) + f"""
 SELECT t.SalesOrderNumber, t.SalesOrderLineNumber,
@@ -450,6 +461,7 @@ def all_queries() -> dict[str, str]:
         "split_item": SPLIT_ITEM,
         "date_attributes": DATE_ATTRIBUTES,
         "malformed_order_rows": MALFORMED_ORDER_ROWS,
+        "quarantine_order_lines": QUARANTINE_ORDER_LINES,
         "silver_first_load": SILVER_FIRST_LOAD,
         "silver_merge_prior": SILVER_MERGE_PRIOR,
         "silver_batch_replay": SILVER_BATCH_REPLAY,

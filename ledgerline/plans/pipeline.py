@@ -35,6 +35,7 @@ DATE_TABLE = "dimdate_gold"
 CUSTOMER_TABLE = "dimcustomer_gold"
 PRODUCT_TABLE = "dimproduct_gold"
 FACT_TABLE = "factsales_gold"
+QUARANTINE_TABLE = "quarantined_order_lines"
 GOLD_TABLES = [DATE_TABLE, CUSTOMER_TABLE, PRODUCT_TABLE, FACT_TABLE]
 REPLAY_LOG = "silver_replay_log"
 
@@ -56,6 +57,21 @@ def load_silver(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_C
     return store.write(SILVER_TABLE, source.select(*SILVER_COLUMNS))
 
 
+def load_valid_lines(store: TableStore, raw: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the good Bronze lines into Silver and store the others in full,
+    with their problems, as ``quarantined_order_lines``; returns those.
+
+    Every line goes one way or the other, so a rejected line never hides a
+    valid copy of its key."""
+    from ledgerline.plans.quality import with_problems
+    from ledgerline.sources.bronze import parse_order_lines
+
+    checked = with_problems(raw)
+    rejected = store.write(QUARANTINE_TABLE, checked.filter("size(problems) > 0"))
+    load_silver(store, parse_order_lines(checked.filter("size(problems) = 0").drop("problems")), cutoff, run_ts)
+    return rejected
+
+
 def load_date_dimension(store: TableStore, silver: DataFrame) -> DataFrame:
     """Merge observed dates into ``dimdate_gold``, adding ``DateKey`` to an
     older table in place first."""

@@ -124,6 +124,24 @@ def bad_value_flags(raw: DataFrame) -> DataFrame:
     return raw.withColumn("bad", bad)
 
 
+def with_problems(raw: DataFrame) -> DataFrame:
+    """Add ``problems``: for every field at fault ``column_name``, ``problem``
+    ('missing' for an empty part of the order key, 'unreadable' for text that
+    does not parse) and ``value``, the text as delivered.  Empty for a good
+    line."""
+    fields = [*ORDER_KEY, *[c for c in TYPED_FIELDS if c not in ORDER_KEY]]
+
+    def check(name: str):
+        text = F.col(name)
+        empty = text.isNull() | (text == "")
+        problem = F.when(unreadable(text, typed_field(name)), "unreadable") if name in TYPED_FIELDS else F.lit(None).cast("string")
+        if name in ORDER_KEY:
+            problem = F.when(empty, "missing").otherwise(problem)
+        return F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), F.when(~empty, text).alias("value"))
+
+    return raw.withColumn("problems", F.filter(F.array(*[check(name) for name in fields]), lambda p: p["problem"].isNotNull()))
+
+
 def malformed_rows(raw: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Per file: ``rows``, ``bad_rows`` (a value the schema cannot read) and
     ``null_key_rows`` (no order number or no readable line number)."""

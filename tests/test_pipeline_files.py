@@ -200,3 +200,16 @@ def test_partitioned_fact_is_pruned_by_a_date_filter(spark, folder):
     assert [tuple(r)[2:] for r in jan.collect()] == [(1, 1, 1, D("3671.99"))]
     plan = jan._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_a_rejected_line_never_hides_a_valid_copy(spark):
+    """Made-up lines: the later copy of SO1 has an unreadable quantity, one line lacks its key."""
+    fields = "file_name string, line_no int, landed_at timestamp, " + ", ".join(f"{c} string" for c in HEADER.strip().split(","))
+    when = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    good = ("SO1", "1", "2020-01-01", "Ana Lima", "ana@example.com", "Water Bottle", "2", "4.99", "0.5")
+    lines = [("a.csv", 1, when, *good), ("b.csv", 1, when, *good[:6], "two", *good[7:]), ("b.csv", 2, when, None, "x1", *good[2:])]
+    store = store_for(spark)
+    rejected = pipeline.load_valid_lines(store, spark.createDataFrame(lines, fields))
+    problems = {tuple(r) for r in rejected.select("file_name", "line_no", F.inline("problems")).collect()}
+    assert problems == {("b.csv", 1, "Quantity", "unreadable", "two"), ("b.csv", 2, "SalesOrderNumber", "missing", None), ("b.csv", 2, "SalesOrderLineNumber", "unreadable", "x1")}
+    assert [(r["FileName"], r["Quantity"]) for r in store.read(pipeline.SILVER_TABLE).collect()] == [("a.csv", 2)]
