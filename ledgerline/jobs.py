@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -567,24 +568,13 @@ def rerun_unchanged(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, version in before.items():
         old, new = store.read_version(name, version), store.read(name)
         cols = [c for c in new.columns if c in old.columns]
-        diff = quality.rerun_diff(old.select(*cols), new.select(*cols))
-        parts.append(diff.select(F.lit(name).alias("table_name"), "only_before", "only_after", F.lit(None).cast("long").alias("modified_changed")))
+        none = F.lit(0).cast("long")
+        parts.append(quality.rerun_diff(old.select(*cols), new.select(*cols)).select(F.lit(name).alias("table_name"), "only_before", "only_after", none.alias("modified_changed")))
         if name == pipeline.SILVER_TABLE:
-            changed = quality.multiset_difference(old.select(*cols), new.select(*cols)).select("only_after")
-        else:
-            changed = diff.select(F.lit(0).cast("long").alias("only_after"))
-        parts.append(
-            changed.select(
-                F.lit(name).alias("table_name"),
-                F.lit(None).cast("long").alias("only_before"),
-                F.lit(None).cast("long").alias("only_after"),
-                F.col("only_after").alias("modified_changed"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("table_name").agg(*[F.max(c).alias(c) for c in ["only_before", "only_after", "modified_changed"]])
+            changed = quality.changed_values(old, new, ORDER_KEY, "ModifiedTS")
+            parts.append(changed.select(F.lit(name).alias("table_name"), none.alias("only_before"), none.alias("only_after"), F.col("changed").alias("modified_changed")))
+    counts = ["only_before", "only_after", "modified_changed"]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,15 @@ def multiset_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changed_values(before: DataFrame, after: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """One row, ``changed``: keys held by both tables whose ``col`` differs.
+    Both tables hold a key once; only the keys and ``col`` are shuffled."""
+    sides = before.select(*keys, F.lit(0).alias("_side"), F.col(col).alias("_value")).unionByName(after.select(*keys, F.lit(1).alias("_side"), F.col(col).alias("_value")))
+    value = lambda side: F.max(F.when(F.col("_side") == side, F.col("_value")))
+    per_key = sides.groupBy(*keys).agg((F.max("_side") - F.min("_side")).alias("_both"), value(0).alias("_before"), value(1).alias("_after"))
+    return per_key.agg(F.count_if((F.col("_both") == 1) & ~F.col("_before").eqNullSafe(F.col("_after"))).alias("changed"))
+
+
 def malformed_csv_rows(spark, glob: str, header: bool = True) -> DataFrame:
     """Per CSV file read by Spark's reader: ``rows``, ``wrong_width`` (lines
     the reader marks corrupt because their field count does not fit the
