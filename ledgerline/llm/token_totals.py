@@ -10,6 +10,7 @@ nothing.
 from __future__ import annotations
 
 import base64
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -57,9 +58,10 @@ def commit_batch(totals: DataFrame, folder: str, batch: str) -> None:
     """Add the signed totals of ``batch`` to the table in ``folder``.
 
     One task writes one file, which appears whole or not at all.  Each
-    attempt is marked; readers use one attempt of every batch.
+    attempt is marked with its time; readers use the first of every batch.
     """
-    marked = totals.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *GROUP, "documents", "tokens")
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    marked = totals.select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), *GROUP, "documents", "tokens")
     marked.coalesce(1).write.mode("append").parquet(folder)
 
 

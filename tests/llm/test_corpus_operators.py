@@ -101,6 +101,13 @@ def test_token_batches_count_once(spark):
     assert [tuple(r) for r in current_totals(spark, folder).collect()] == [("s", None, "v", 2, 26)]
 
 
+def test_first_attempt_of_a_token_batch_counts(spark):
+    folder = tempfile.mkdtemp(prefix="totals-") + "/deltas"
+    for n in range(1, 13):
+        commit_batch(spark.createDataFrame([("s", "en", "v", n, 10 * n)], "source string, lang string, version string, documents long, tokens long"), folder, "a")
+    assert [tuple(r) for r in current_totals(spark, folder).collect()] == [("s", "en", "v", 1, 10)]
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     draw = random.Random(5)
     prose = lambda: " ".join("".join(draw.choice("aeinrst") for _ in range(draw.randrange(2, 8))) for _ in range(60)) + "."
