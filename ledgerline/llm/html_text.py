@@ -121,7 +121,7 @@ def main_text(page: str | None, weights: Weights) -> str:
         if total <= 0:
             total, start = 0.0, i
         if name:
-            total += 0.0 if inside and not aside else weights.tag(name)
+            total += 0.0 if inside else weights.tag(name)
         elif not aside:
             total += len(text.split()) * (1.0 if inside or not marked else weights.outside)
         if total > best:

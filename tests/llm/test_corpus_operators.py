@@ -77,6 +77,16 @@ def test_main_text():
     assert main_text(None, Weights()) == main_text("", Weights()) == ""
 
 
+def test_parts_between_short_paragraphs_cost_nothing(spark):
+    menu = '<div class="menu"><ul>' + '<li><a href="/x">Link</a></li>' * 40 + "</ul></div>" + "<div></div>" * 40
+    title, end = "How the old harbour town came back to life last spring", "That was all for the year."
+    share, advert = '<div class="share"><a>Post</a><a>Mail</a></div>', '<div class="advert"><div><a>Buy</a></div><ul><li>Now</li></ul></div>'
+    page = f"<body>{menu}<article><h1>{title}</h1>{share}<p>Boats came first.</p>{advert}<p>{end}</p></article>{menu}</body>"
+    weights = learn_weights(spark.createDataFrame([(page,)] * 3, "html string"))
+    assert weights.tag("div") == weights.tag("a") == -3.0
+    assert main_text(page, weights) == f"{title}\n\nBoats came first.\n\n{end}"
+
+
 def test_weights_without_labelled_pages(spark):
     pages = spark.createDataFrame([("<p>Just text</p>",), (None,)], "html string")
     weights = learn_weights(pages)
