@@ -1,8 +1,9 @@
 """Removal of passages that repeat anywhere in the corpus.
 
-Texts are cut into lines, long lines also into clauses.  Every run of three
-consecutive lines is hashed; a run that occurs more than once keeps its
-first occurrence, and all lines covered by later ones are removed.
+Texts are cut into lines, long lines also into clauses.  Runs of three
+consecutive lines are hashed, and of more where lines are short; a run that
+occurs more than once keeps its first occurrence, and all lines covered by
+later ones are removed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ ENDS = ("\n", ". ", ", ", "; ", ": ", "! ", "? ", "。", "！", "？", "，", "
 #: Set between lines to split them; a text that holds this non-character itself is split by pattern instead.
 MARK = "\uffff"
 WINDOW = 3
-#: Runs with fewer characters than this are common phrases, not copied passages.
+#: Passages with fewer characters than this are common phrases, not copies; runs of short lines go on until they have as many.
 MIN_CHARS = 40
 
 
@@ -35,18 +36,58 @@ def lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, pattern)).otherwise(F.split(marked, MARK))
 
 
+def _chars(line: Column) -> Column:
+    """Length of ``line`` with the blank that ends it, also where the text stops before that."""
+    return F.greatest(F.length(line), F.length(F.rtrim(F.replace(line, F.lit("\n"), F.lit(" ")))) + 1)
+
+
+def _reach(chars: Column, first: Column, step: int, min_chars: int) -> Column:
+    """How many lines a run needs that starts at line ``first`` (from 1) and goes on, or back if ``step`` is -1; NULL if the text ends before."""
+    three = reduce(Column.__add__, (F.get(chars, first - 1 + step * k) for k in range(WINDOW)))
+    most = max(WINDOW, min_chars)  # no line is shorter than one character
+    ahead = F.slice(chars, first, F.lit(most)) if step > 0 else F.reverse(F.slice(chars, F.greatest(first - most + 1, F.lit(1)), F.least(first, F.lit(most))))
+    enough = lambda run: (run["n"] >= WINDOW) & (run["chars"] >= min_chars)
+    add = lambda run, c: F.when(enough(run), run).otherwise(F.struct((run["n"] + 1).alias("n"), (run["chars"] + c).alias("chars")))
+    counted = F.aggregate(ahead, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), add, lambda run: F.when(enough(run), run["n"]))
+    return F.when(three >= min_chars, F.lit(WINDOW)).otherwise(counted)
+
+
 def _runs(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``keys``: the hash of every run of lines, NULL for short ones."""
+    """``doc_id``, ``text_key`` and ``keys``: hashes of the shortest runs that start at each line, then of those that end at each line.
+
+    A run has at least ``WINDOW`` lines and ``min_chars`` characters.  Where
+    the text has none the hash is NULL, and so it is for a run that ends at
+    a line and is among those by start already.
+    """
     # A passage may end its line in one place and go on in another.
-    line = lambda x: F.struct(F.xxhash64(F.trim(F.replace(x, F.lit("\n"), F.lit(" ")))).alias("hash"), F.length(x).alias("chars"))
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.transform(lines(F.col(text)), line).alias("lines"))
+    key = lambda x: F.xxhash64(F.trim(F.replace(x, F.lit("\n"), F.lit(" "))))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), lines(F.col(text)).alias("lines"))
+    rows = rows.select("doc_id", "text_key", F.transform("lines", key).alias("hashes"), F.transform("lines", _chars).alias("chars"))
+    hashes, chars = F.col("hashes"), F.col("chars")
+
+    def onward(i):
+        n = _reach(chars, i, 1, min_chars)
+        return F.transform(F.array(n), lambda n: F.when(n.isNotNull(), F.xxhash64(F.slice(hashes, i, n))))[0]
+
+    def back(i):
+        def key(n):
+            # Without its last line a run by start would be too short.
+            shorter = F.aggregate(F.slice(chars, i - n + 1, n - 1), F.lit(0), lambda a, c: a + c)
+            return F.when((n > WINDOW) & (shorter >= min_chars), F.xxhash64(F.slice(hashes, i - n + 1, n)))
+
+        return F.transform(F.array(_reach(chars, i, -1, min_chars)), key)[0]
+
+    places = lambda low: F.sequence(F.lit(low), F.size("chars") - WINDOW + low)
+    keys = F.concat(F.transform(places(1), onward), F.transform(places(WINDOW), back))
+    return rows.select("doc_id", "text_key", F.when(F.size("chars") >= WINDOW, keys).alias("keys"))
 
-    def key(i):
-        run = [F.col("lines")[i + k] for k in range(WINDOW)]
-        return F.when(reduce(Column.__add__, (x["chars"] for x in run)) >= min_chars, F.xxhash64(*(x["hash"] for x in run)))
 
-    starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
-    return rows.select("doc_id", "text_key", F.transform(starts, key).alias("keys"))
+def _run_at(chars: Column, place: Column, min_chars: int) -> Column:
+    """Numbers of the lines in the run whose hash is at ``place`` (from 1) among the keys of a text."""
+    by_start = F.size(chars) - WINDOW + 1
+    last = place - by_start + WINDOW - 1
+    onward = F.sequence(place, place + _reach(chars, place, 1, min_chars) - 1)
+    return F.when(place <= by_start, onward).otherwise(F.sequence(last - _reach(chars, last, -1, min_chars) + 1, last))
 
 
 def _places(stored: DataFrame) -> tuple[Callable[[Column], Column], int | Decimal]:
@@ -83,10 +124,11 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     starts = later.groupBy(F.call_function("div", F.col("place") - before, F.lit(size)).alias("_order"), F.col("text_key").alias("_text_key")).agg(F.collect_set(before.cast("int") + 1).alias("_starts"))
     same = (order(F.col(doc_id)).cast("long") == F.col("_order")) & (F.xxhash64(text) == F.col("_text_key"))
     joined = documents.join(starts, same, "left").withColumn("_lines", lines(F.col(text)))
-    covered = F.array_distinct(F.flatten(F.transform("_starts", lambda i: F.sequence(i, i + WINDOW - 1))))
+    joined = joined.withColumn("_chars", F.when(F.col("_starts").isNotNull(), F.transform("_lines", _chars)))
+    covered = F.array_distinct(F.flatten(F.transform("_starts", lambda i: _run_at(F.col("_chars"), i, min_chars))))
     kept = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "_covered")
     changed = F.col("_starts").isNotNull()
     out = {text: F.when(changed, F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i)), "")).otherwise(F.col(text))}
     if counts:
         out |= {"n_lines": F.size("_lines").cast("long"), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
-    return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_covered")
+    return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_chars", "_covered")
