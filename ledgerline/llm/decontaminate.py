@@ -116,7 +116,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
 
 def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """``documents`` without the rows that repeat any benchmark window; columns and other rows stay as they are."""
+    """``documents`` without the rows that repeat ``window`` words of a benchmark item; columns and other rows stay as they are.
+
+    Shorter items are common phrases or single words, which clean documents hold too.
+    """
+    benchmark = benchmark.filter(F.size(benchmark_words(F.col(text))) >= window)
     leaks = find_leaks(documents, benchmark, doc_id, text, window).filter("n_hit > 0").select(F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_text"))
     same = F.col(doc_id).eqNullSafe(F.col("_leak_id")) & (F.xxhash64(text) == F.col("_leak_text"))
     return documents.join(leaks, same, "left_anti")

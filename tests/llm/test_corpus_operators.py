@@ -43,7 +43,9 @@ def test_leaks_equal_brute_force(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in find_leaks(df, bench).collect()} == want
-    assert {r["doc_id"] for r in drop_leaking_documents(df, bench).collect()} == {i for i, v in want.items() if not v[1]}
+    long = [gram for gram in grams if len(gram) == 10]
+    leaking = {i for i, t in docs if any(tuple(split(t)[k : k + 10]) in long for k in range(len(split(t))))}
+    assert leaking and {r["doc_id"] for r in drop_leaking_documents(df, bench).collect()} == set(want) - leaking
     assert drop_leaking_documents(df, bench.limit(0)).count() == len(docs)
 
 
