@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.chat_tree import pack_conversations, read_conversations
 from ledgerline.llm.decontaminate import find_leaks
 from ledgerline.llm.html_text import extract_text, learn_weights
 from ledgerline.llm.jaccard_join import near_duplicate_groups
@@ -15,8 +16,10 @@ from ledgerline.llm.line_dedup import remove_repeated_lines
 from ledgerline.llm.mixture import mix_sources
 from ledgerline.llm.neighbours import nearest_neighbours as find_neighbours
 from ledgerline.llm.quality import fit_quality
+from ledgerline.llm.resampling import draw_highest, importance_scores
 from ledgerline.llm.toxicity import fit_toxicity
 from ledgerline.llm.warc import base32_sha1, page_records, read_archives, write_archives
+from ledgerline.llm.whitening import fit_whitening, identity_error
 from ledgerline.session import materialize, work_area
 
 
@@ -96,3 +99,47 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     text = extract_text(F.col("html"), learn_weights(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight directions in which the vectors vary most, scaled to variance 1."""
+    embeddings = table(spark, tables_dir, "embeddings")
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    fit = fit_whitening(embeddings, 8)
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    whitened = materialize(fit.apply(embeddings), "whitened")
+    error = identity_error(whitened, len(fit.explained))
+    explained = F.array(*[F.lit(share) for share in fit.explained])
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """All conversations packed for training and read back: size and digests of each, and of what is learned from it."""
+    read = read_conversations(pack_conversations(conversations))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    # NULL entries, turns that are not learned, are skipped.
+    learned = F.array_join(F.transform("turns", lambda t: t["learned"]), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"),
+    )
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark, with their ranks."""
+    scored = importance_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return draw_highest(scored, percent=25).select("doc_id", "n_features", "weight", "score", "rank")
