@@ -18,16 +18,24 @@ one noise value and lose ties.  Other columns are not read.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.llm.text import lower_ascii
 from ledgerline.operators.keys import assign_keys
 from ledgerline.session import materialize
 
-#: Runs of digits, letters a-z and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Bytes of words in lower case, all others as spaces.  Words are runs of
+#: digits, letters a-z and all characters beyond ASCII.
+WORDS_ONLY = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
+#: Bytes of a text that are split into words at a time.
+PIECE = 1_000_000
 BUCKETS = 10_000
 #: Shorter documents are never drawn.
 LEAST_WORDS = 20
@@ -37,28 +45,58 @@ THRESHOLDS = 15
 LAST_ID = 2**63 - 1
 
 
-def hashed_features(texts: DataFrame, text: str, buckets: int = BUCKETS) -> DataFrame:
-    """``texts`` with ``_words``, the number of words, and ``_buckets``, those of all words and word pairs."""
-
-    def bucket(feature: Column) -> Column:
-        return F.pmod(F.crc32(feature.cast("binary")), F.lit(buckets)).cast("int")
-
-    words = F.regexp_extract_all(lower_ascii(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
-    split = texts.withColumn("_list", words).withColumn("_words", F.size("_list"))
-    starts = F.greatest(F.col("_words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("_list", F.lit(1), starts), F.slice("_list", F.lit(2), starts), lambda a, b: bucket(F.concat(a, F.lit(" "), b)))
-    return split.withColumn("_buckets", F.concat(F.transform("_list", bucket), pairs)).drop("_list")
+def hashed_pieces(text: bytes, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of words of each piece of a UTF-8 ``text`` and the buckets of its words and word pairs."""
+    text, start, last = text.translate(WORDS_ONLY), 0, None
+    while start < len(text):
+        end = text.find(b" ", start + PIECE)
+        end = len(text) if end < 0 else end
+        words = text[start:end].split()
+        start = end
+        if words:
+            single = list(map(crc32, words))
+            # A checksum can be continued: a pair starts from that of its first word.
+            first, second = (single[:-1], words[1:]) if last is None else ([last, *single[:-1]], words)
+            pairs = map(crc32, [b" " + word for word in second], first)
+            last = single[-1]
+            yield len(words), np.fromiter(chain(single, pairs), np.int64, len(single) + len(second)) % buckets
 
 
 def bucket_counts(texts: DataFrame, text: str, buckets: int = BUCKETS) -> list[int]:
     """How many features of all ``texts`` fall into each bucket; one number per bucket reaches the driver."""
-    features = hashed_features(texts.select(text), text, buckets).select(F.explode("_buckets").alias("bucket"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                for _, found in hashed_pieces(value.as_py() or b"", buckets):
+                    np.add.at(total, found, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
     counts = [0] * buckets
-    for bucket, n in features.groupBy("bucket").count().collect():
+    parts = texts.select(F.col(text).cast("binary")).mapInArrow(count, "bucket long, n long")
+    for bucket, n in parts.groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
     return counts
 
 
+def feature_gains(documents: DataFrame, gains: list[int]) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_features`` and ``total``, the sum of the features' gains, of ``doc_id`` and ``text``."""
+    table = np.array(gains, np.int64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.zeros((3, batch.num_rows), np.int64)
+            for i, value in enumerate(batch.column(1)):
+                for words, found in hashed_pieces(value.as_py() or b"", len(table)):
+                    sums[:, i] += words, len(found), table[found].sum()
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums)], ["doc_id", "n_words", "n_features", "total"])
+
+    schema = T.StructType([documents.schema["doc_id"], *(T.StructField(name, T.LongType()) for name in ("n_words", "n_features", "total"))])
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(add_up, schema)
+
+
 def bucket_gains(corpus: list[int], target: list[int]) -> list[int]:
     """Thousandths of the log ratio of the smoothed shares in ``target`` and ``corpus``, per bucket."""
     s_all, t_all = float(sum(corpus) + len(corpus)), float(sum(target) + len(target))
@@ -68,17 +106,13 @@ def bucket_gains(corpus: list[int], target: list[int]) -> list[int]:
 def importance_scores(documents: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text", seed: int = 7, buckets: int = BUCKETS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_features``, ``weight`` and ``score`` of every document, all but the id as long."""
     gains = bucket_gains(bucket_counts(documents, text, buckets), bucket_counts(target, text, buckets))
-    # A constant array: Spark folds the split once and looks gains up by position.
-    table = F.split(F.lit(",".join(map(str, gains))), ",").cast("array<bigint>")
-    features = hashed_features(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", buckets)
-    total = F.aggregate("_buckets", F.lit(0).cast("long"), lambda sum_, b: sum_ + F.get(table, b))
-    summed = features.select("doc_id", F.col("_words").cast("long").alias("n_words"), F.size("_buckets").cast("long").alias("n_features"), total.alias("_total"))
+    summed = feature_gains(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), gains)
     # Integer division that rounds down, also below zero.
-    weight = F.when(F.col("n_features") > 0, F.expr("(_total - pmod(_total, n_features)) div n_features")).otherwise(F.lit(0)).cast("long")
+    weight = F.when(F.col("n_features") > 0, F.expr("(total - pmod(total, n_features)) div n_features")).otherwise(F.lit(0)).cast("long")
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     draw = F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log((draw + F.lit(0.5)) / F.lit(4294967296.0))))
-    return summed.withColumn("weight", weight).withColumn("score", (F.col("weight") + noise).cast("long")).drop("_total")
+    return summed.withColumn("weight", weight).withColumn("score", (F.col("weight") + noise).cast("long")).drop("total")
 
 
 def least_reaching(rows: DataFrame, value: Column, wanted: int) -> int | None:

@@ -43,7 +43,7 @@ def test_scores_and_ranks_match_a_plain_computation(spark):
     words = "alpha Beta gamma délta 12 omega ÉTA kappa".split()
     documents = [(i, " ".join(words[(i * j + j * j) % 8] for j in range(15 + i % 20))) for i in range(300)]
     # Odd rows: no text, no words, a very long text, no id, and rows that repeat.
-    documents += [(1000, None), (1001, ""), (1002, "!? --"), (1003, "long text " * 20_000), (None, "beta gamma " * 20), *documents[:40], *documents[:40]]
+    documents += [(1000, None), (1001, ""), (1002, "!? --"), (1003, "long text " * 250_000), (None, "beta gamma " * 20), *documents[:40], *documents[:40]]
     target = ["beta gamma délta beta gamma", None, "omega"]
     scored = importance_scores(spark.createDataFrame([(*d, "clash") for d in documents], SCHEMA), spark.createDataFrame([(t,) for t in target], "text string"))
     got = draw_highest(scored, 25).collect()
