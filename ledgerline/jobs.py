@@ -27,7 +27,7 @@ from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
-from ledgerline.plans import gold, pipeline, quality, questions
+from ledgerline.plans import gold, pipeline, quality, questions, refresh
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
 from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
@@ -557,6 +557,15 @@ def gold_two_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_load(store, second, CUTOFF, NEXT_RUN_TS).fact
 
 
+def incremental_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily run that continues the store of an earlier session, found by its
+    location alone; the sales fact it leaves."""
+    earlier = _seeded_store(spark, tables_dir, "incremental")
+    pipeline.seed(earlier, {pipeline.SILVER_TABLE: table(spark, tables_dir, "prior_silver_orders").select(*SILVER_COLUMNS)})
+    store = refresh.open_store(spark, earlier.root, f"{earlier.database}_next", buckets=8)
+    return refresh.refresh(store, typed_lines(spark, tables_dir), CUTOFF, NEXT_RUN_TS).fact
+
+
 def rerun_unchanged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the same input twice; per table, rows changed by the rerun."""
     store = _seeded_store(spark, tables_dir, "rerun")

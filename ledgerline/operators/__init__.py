@@ -4,11 +4,21 @@ the sales model."""
 
 from ledgerline.operators.dedup import keep_greatest, null_safe_match
 from ledgerline.operators.keys import assign_keys, extend_dimension, max_key, max_key_value
-from ledgerline.operators.merge import distinct_members, insert_missing, merge_into, new_members, upsert_all, upsert_columns
+from ledgerline.operators.merge import (
+    changed_rows,
+    distinct_members,
+    insert_missing,
+    merge_into,
+    new_members,
+    replace_keys,
+    upsert_all,
+    upsert_columns,
+)
 from ledgerline.operators.summary import distinct_count, latest_rows, preview, row_count, rows_with_null, splittable, unique_on
 
 __all__ = [
     "assign_keys",
+    "changed_rows",
     "distinct_count",
     "distinct_members",
     "extend_dimension",
@@ -21,6 +31,7 @@ __all__ = [
     "new_members",
     "null_safe_match",
     "preview",
+    "replace_keys",
     "row_count",
     "rows_with_null",
     "splittable",

@@ -13,6 +13,8 @@ before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -84,6 +86,24 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(_unmatched_source(source, target, keys).select(*target.columns))
 
 
+def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+    """Source rows whose key the target lacks or holds with another value in ``compare``.
+
+    Keys and values match NULL-safely.  The source must hold each key at most
+    once; where the target repeats a key, one differing copy is enough.
+    """
+    stored = _prefixed(target.select(*keys, *compare), _SRC).withColumn(_MATCHED, F.lit(True))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"{_SRC}{c}")) for c in compare])
+    joined = source.join(stored, null_safe_match(keys, _SRC), "left")
+    return joined.filter(F.col(_MATCHED).isNull() | ~same).select(*source.columns).dropDuplicates(list(keys))
+
+
+def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with all rows of the source's keys replaced by the source's rows; either may repeat a key."""
+    replaced = _prefixed(source.select(*keys).distinct(), _SRC)
+    return target.join(replaced, null_safe_match(keys, _SRC), "left_anti").unionByName(source.select(*target.columns))
+
+
 def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct values of the member columns (dates, name + e-mail pairs,
     items); partial aggregation collapses repeats before the shuffle."""

@@ -207,7 +207,7 @@ QUARANTINE_ORDER_LINES = with_ctes(TYPED_LINES) + " UNION ALL ".join(
     ]
 )
 SILVER_FIRST_LOAD = SILVER_BASE + f" SELECT {SILVER_COLS} FROM silver"
-SILVER_MERGE_PRIOR = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS)) + f"""
+_MERGED_WITH_PRIOR = f"""
 SELECT t.SalesOrderNumber, t.SalesOrderLineNumber,
   CASE WHEN s.hit THEN s.OrderDate ELSE t.OrderDate END AS OrderDate,
   CASE WHEN s.hit THEN s.CustomerName ELSE t.CustomerName END AS CustomerName,
@@ -228,6 +228,8 @@ SELECT {SILVER_COLS} FROM silver s WHERE NOT EXISTS (
   SELECT 1 FROM prior_silver_orders t
   WHERE t.SalesOrderNumber IS NOT DISTINCT FROM s.SalesOrderNumber AND t.SalesOrderLineNumber IS NOT DISTINCT FROM s.SalesOrderLineNumber)
 """
+SILVER_MERGE_PRIOR = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS)) + _MERGED_WITH_PRIOR
+INCREMENTAL_REFRESH_RUN = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS), f"merged AS ({_MERGED_WITH_PRIOR})", gold_ctes(silver="merged")) + f" SELECT {FACT_COLS} FROM fact"
 SILVER_BATCH_REPLAY = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f"""
 SELECT SalesOrderNumber, SalesOrderLineNumber, OrderDate, CustomerName, Email, Item, Quantity, UnitPrice, Tax,
   FileName, IsFlagged, first_seen AS CreatedTS, ModifiedTS
@@ -508,6 +510,7 @@ def all_queries() -> dict[str, str]:
         "product_period_sales": PRODUCT_PERIOD_SALES,
         "compare_periods": COMPARE_PERIODS,
         "summarize_by_attributes": SUMMARIZE_BY_ATTRIBUTES,
+        "incremental_refresh_run": INCREMENTAL_REFRESH_RUN,
         "rerun_unchanged": RERUN_UNCHANGED,
         "gold_two_batch_load": GOLD_TWO_BATCH_LOAD,
     }
