@@ -27,12 +27,13 @@ from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
-from ledgerline.plans import gold, pipeline, quality, questions, refresh
+from ledgerline.plans import gold, load_audit, pipeline, quality, questions, refresh
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
 from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
 from ledgerline.session import materialize, work_area
 from ledgerline.sources import archives as arch
+from ledgerline.sources import csv_folder
 from ledgerline.sources.bronze import parse_order_lines
 from ledgerline.sources.tables import TableStore
 
@@ -142,6 +143,22 @@ def silver_first_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.load_silver(store, typed_lines(spark, tables_dir), CUTOFF, RUN_TS)
 
 
+def silver_from_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files landed in one folder, some without a header line, loaded from
+    there into an empty Silver table."""
+    store = new_store(spark, "csv_folder")
+    files = table(spark, tables_dir, "order_csv_files")
+    folder = f"{store.root}/bronze"
+    store.write("bronze_files", csv_folder.land_files(files, folder))
+    lines = csv_folder.data_lines(csv_folder.read_lines(spark, folder), files.filter("has_header"))
+    return pipeline.load_silver(store, csv_folder.order_lines(lines), CUTOFF, RUN_TS)
+
+
+def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landing batch did to Silver, as a stored audit table."""
+    return load_audit.append_load_audit(new_store(spark, "load_audit"), typed_lines(spark, tables_dir), CUTOFF)
+
+
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load only sound Bronze lines into Silver; one row per problem of the
     lines that were set aside."""
@@ -470,8 +487,7 @@ def ingest(spark: SparkSession, tables_dir: str, label: str = "ingest") -> tuple
     folder and the stored manifest."""
     store = new_store(spark, label)
     bronze_dir = f"{store.root}/bronze"
-    members = arch.extract_archives(table(spark, tables_dir, "order_archives"))
-    manifest = store.write("bronze_files", arch.land_bronze(arch.landing_winners(members), bronze_dir))
+    manifest = store.write("bronze_files", arch.land_archives(table(spark, tables_dir, "order_archives"), bronze_dir))
     store.append("ingest_audit", arch.ingest_audit(manifest, ARCHIVE_SOURCE, RUN_TS))
     return store, bronze_dir, manifest
 
@@ -496,20 +512,20 @@ def ingest_audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order lines of the landed archive files."""
-    _, bronze_dir, _ = ingest(spark, tables_dir, "archive_rows")
-    return arch.type_landed_lines(arch.read_landed_lines(spark, bronze_dir))
+    _, bronze_dir, files = ingest(spark, tables_dir, "archive_rows")
+    return arch.type_landed_lines(arch.read_landed_lines(files, bronze_dir))
 
 
 def archive_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, lines of the wrong width, lines with bad values."""
-    _, bronze_dir, _ = ingest(spark, tables_dir, "archive_bad")
-    return quality.malformed_lines(arch.read_landed_lines(spark, bronze_dir))
+    _, bronze_dir, files = ingest(spark, tables_dir, "archive_bad")
+    return quality.malformed_lines(arch.read_landed_lines(files, bronze_dir), files)
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives -> Bronze -> Silver -> Gold from empty stores; rows per layer."""
-    store, bronze_dir, _ = ingest(spark, tables_dir, "full_refresh")
-    lines = arch.type_landed_lines(arch.read_landed_lines(spark, bronze_dir))
+    store, bronze_dir, files = ingest(spark, tables_dir, "full_refresh")
+    lines = arch.type_landed_lines(arch.read_landed_lines(files, bronze_dir))
     bronze = store.write("bronze_lines", lines)
     result = pipeline.run_load(store, bronze, CUTOFF, RUN_TS)
     return quality.layer_counts(

@@ -228,6 +228,47 @@ SELECT {SILVER_COLS} FROM silver s WHERE NOT EXISTS (
   SELECT 1 FROM prior_silver_orders t
   WHERE t.SalesOrderNumber IS NOT DISTINCT FROM s.SalesOrderNumber AND t.SalesOrderLineNumber IS NOT DISTINCT FROM s.SalesOrderLineNumber)
 """
+# Files cut at every line feed; a field may be quoted, and a quote that is never closed reaches to the line's end.
+_CSV_FIELD = """,("([^"]|"")*("[^,]*)?|[^,]*)"""
+_CSV_LINES = f"""
+file_lines AS (
+  SELECT file_name, has_header, unnest(string_split(decode(content), chr(10))) AS text, generate_subscripts(string_split(decode(content), chr(10)), 1) AS n
+  FROM order_csv_files
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY n) AS i
+  FROM (SELECT file_name, has_header, n, CASE WHEN ends_with(text, chr(13)) THEN left(text, -1) ELSE text END AS text FROM file_lines)
+  WHERE trim(text, ' ') <> ''
+),
+fields AS (
+  SELECT file_name, n, list_transform(regexp_extract_all(',' || text, '{_CSV_FIELD}', 1), lambda f: CASE WHEN starts_with(f, '"') THEN
+      replace(regexp_extract(f, '^"(([^"]|"")*)', 1), '""', '"') || substr(f, length(regexp_extract(f, '^"(([^"]|"")*)', 1)) + 3) ELSE f END) AS f
+  FROM numbered WHERE i > 1 OR NOT has_header
+),
+csv_lines AS (
+  SELECT file_name, n AS line_no, NULL AS landed_at, {", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(SILVER_COLS.split(", ")[:9]))} FROM fields
+)"""
+SILVER_FROM_CSV_FOLDER = with_ctes(_CSV_LINES, TYPED_LINES.replace("FROM order_lines", "FROM csv_lines"), silver_cte()) + f" SELECT {SILVER_COLS} FROM silver"
+# Each batch's version of a key beside the version of the batch before.
+_VERSION = "(OrderDate, CustomerName, Email, Item, Quantity, UnitPrice, Tax)"
+LOAD_AUDIT_LOG = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f""",
+versions AS (
+  SELECT landed_at, SalesOrderNumber, SalesOrderLineNumber, row{_VERSION} AS version FROM (
+    SELECT *, row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber, landed_at ORDER BY {WINNER}) AS rn FROM batch_rows
+  ) WHERE rn = 1
+),
+history AS (
+  SELECT landed_at, version, lag(version) OVER w AS previous, row_number() OVER w AS n FROM versions
+  WINDOW w AS (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY landed_at)
+),
+batches AS (
+  SELECT landed_at, COUNT(*) AS batch_keys, COUNT(*) FILTER (WHERE n = 1) AS inserted, COUNT(*) FILTER (WHERE n > 1) AS updated,
+    COUNT(*) FILTER (WHERE n > 1 AND version IS DISTINCT FROM previous) AS changed
+  FROM history GROUP BY landed_at
+)
+SELECT landed_at, bronze_lines, batch_keys, inserted, updated, changed, CAST(SUM(inserted) OVER (ORDER BY landed_at) AS BIGINT) AS silver_rows
+FROM batches JOIN (SELECT landed_at, COUNT(*) AS bronze_lines FROM order_lines GROUP BY landed_at) USING (landed_at)
+"""
 SILVER_MERGE_PRIOR = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS)) + _MERGED_WITH_PRIOR
 INCREMENTAL_REFRESH_RUN = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS), f"merged AS ({_MERGED_WITH_PRIOR})", gold_ctes(silver="merged")) + f" SELECT {FACT_COLS} FROM fact"
 SILVER_BATCH_REPLAY = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f"""
@@ -465,6 +506,8 @@ def all_queries() -> dict[str, str]:
         "malformed_order_rows": MALFORMED_ORDER_ROWS,
         "quarantine_order_lines": QUARANTINE_ORDER_LINES,
         "silver_first_load": SILVER_FIRST_LOAD,
+        "silver_from_csv_folder": SILVER_FROM_CSV_FOLDER,
+        "load_audit_log": LOAD_AUDIT_LOG,
         "silver_merge_prior": SILVER_MERGE_PRIOR,
         "silver_batch_replay": SILVER_BATCH_REPLAY,
         "stream_orders_to_silver": SILVER_BATCH_REPLAY,

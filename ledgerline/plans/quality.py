@@ -13,7 +13,7 @@ from ledgerline.operators.dedup import null_safe_match
 from ledgerline.operators.summary import splittable
 from ledgerline.plans.star import Star
 from ledgerline.schemas import ORDER_KEY
-from ledgerline.sources.bronze import TYPED_FIELDS, typed_field
+from ledgerline.sources.bronze import TYPED_FIELDS, source_file_name, typed_field
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,16 +154,16 @@ def malformed_rows(raw: DataFrame, file_col: str = "file_name") -> DataFrame:
     )
 
 
-def malformed_lines(lines: DataFrame, width: int = 9) -> DataFrame:
-    """Per landed file: ``lines``, ``wrong_width`` (field count is not
+def malformed_lines(lines: DataFrame, files: DataFrame, width: int = 9) -> DataFrame:
+    """Per landed file of ``files`` (``file_name``), also one without data lines: ``lines``, ``wrong_width`` (field count is not
     ``width``) and ``bad_values`` (lines of at least ``width`` fields with an
     unreadable value).  A line can count in both."""
-    flagged = bad_value_flags(lines)
-    return flagged.groupBy("file_name").agg(
+    counts = bad_value_flags(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("fields") != width).alias("wrong_width"),
         F.count_if((F.col("fields") >= width) & F.col("bad")).alias("bad_values"),
     )
+    return files.select("file_name").join(counts, "file_name", "left").na.fill(0)
 
 
 def rerun_diff(before: DataFrame, after: DataFrame, ignore: Sequence[str] = ("ModifiedTS",)) -> DataFrame:
@@ -218,7 +218,7 @@ def malformed_csv_rows(spark, glob: str, header: bool = True) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(glob)
-        .withColumn("file_name", F.col("_metadata.file_name"))
+        .withColumn("file_name", source_file_name())
     )
     flagged = bad_value_flags(materialize(parsed, "csv_rows"))
     return flagged.groupBy("file_name").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import blank_to_null, parse_date, parse_decimal, parse_int
@@ -42,7 +42,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*others, *[typed_field(name) for name in ORDER_FIELDS])
 
 
-def with_source_file(df: DataFrame, col: str = "FileName") -> DataFrame:
-    """Add the base name of the file each row was read from, taken from the
-    scan's file metadata (so it works for any file-based source)."""
-    return df.withColumn(col, F.col("_metadata.file_name"))
+def source_file_name() -> Column:
+    """The base name of the file each row was read from, taken from the scan's
+    file metadata, which holds it in the form of an address."""
+    address = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(address)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ["order_lines", "order_archives", "prior_silver_orders", "prior_dimcustomer", "prior_dimproduct", "prior_dimdate"]
+INPUT_TABLES = ["order_lines", "order_archives", "order_csv_files", "prior_silver_orders", "prior_dimcustomer", "prior_dimproduct", "prior_dimdate"]
 
 
 def data_dir(*parts: str) -> str:

@@ -86,13 +86,13 @@ def test_ingest_lands_winners(spark, tables):
 
 def test_landing_is_repeatable(spark, tables):
     store, bronze, first = jobs.ingest(spark, tables, "test_rerun")
-    again = arch.land_bronze(arch.landing_winners(arch.extract_archives(jobs.table(spark, tables, "order_archives"))), bronze)
+    again = arch.land_archives(jobs.table(spark, tables, "order_archives"), bronze)
     assert normal_rows(again.collect()) == normal_rows(first.collect())
 
 
 def test_landed_lines_bind_by_position(spark, tables):
-    _, bronze, _ = jobs.ingest(spark, tables, "test_lines")
-    got = arch.read_landed_lines(spark, bronze)
+    _, bronze, files = jobs.ingest(spark, tables, "test_lines")
+    got = arch.read_landed_lines(files, bronze)
     assert normal_rows(got.collect()) == normal_rows(expected_lines(tables))
 
 
@@ -156,7 +156,26 @@ def test_spark_csv_silver_equals_python_split_silver(spark, tables):
     from ledgerline.plans.silver import silver_first_load
     from ledgerline.sources.bronze import parse_order_lines
 
-    _, bronze, _ = jobs.ingest(spark, tables, "test_csv_routes")
-    by_python = silver_first_load(arch.type_landed_lines(arch.read_landed_lines(spark, bronze)), jobs.CUTOFF, jobs.RUN_TS)
+    _, bronze, files = jobs.ingest(spark, tables, "test_csv_routes")
+    by_python = silver_first_load(arch.type_landed_lines(arch.read_landed_lines(files, bronze)), jobs.CUTOFF, jobs.RUN_TS)
     by_spark = silver_first_load(parse_order_lines(arch.read_orders_csv(spark, f"{bronze}/{arch.CSV_GLOB}")), jobs.CUTOFF, jobs.RUN_TS)
     assert normal_rows(by_spark.collect()) == normal_rows(by_python.collect())
+
+
+def test_hidden_names_header_only_files_and_bare_carriage_returns(spark, tmp_path):
+    # Made up: the kinds of files that archives packed on a desktop can hold.
+    header = ",".join(ORDER_FIELDS)
+    members = {"a/._x.csv": f"{header}\nSO1,1,2021-05-01\n", "_y.csv": f"{header}\r\n", "plain name.CSV": f'{header}\nSO2,2,,Ana\rLima\nSO3,1,,"Rui\rSá"\r\n', "b/._x.csv": f"{header}\nSO9\n"}
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    tables = str(tmp_path)
+    archives = spark.createDataFrame([("one.zip", packed.getvalue())], "archive_path string, content binary")
+    archives.write.parquet(f"{tables}/order_archives.parquet")
+    names = {name.split("/")[-1]: len(text.encode()) for name, text in members.items()}
+    assert {r.file_name: r.bytes for r in jobs.landed_file_inventory(spark, tables).collect()} == names
+    rows = {(r.file_name, r.line_no, r.SalesOrderNumber, r.CustomerName) for r in jobs.archive_order_rows(spark, tables).collect()}
+    assert rows == {("._x.csv", 1, "SO9", None), ("plain name.CSV", 1, "SO2", "Ana\rLima"), ("plain name.CSV", 2, "SO3", "Rui\rSá")}
+    counts = {tuple(r) for r in jobs.archive_malformed_lines(spark, tables).collect()}
+    assert counts == {("._x.csv", 1, 1, 0), ("_y.csv", 0, 0, 0), ("plain name.CSV", 2, 2, 0)}
