@@ -28,12 +28,22 @@ WINDOW = 3
 MIN_CHARS = 40
 
 
+def _marked(text: Column) -> Column:
+    return reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ENDS, text)
+
+
 def lines(text: Column) -> Column:
     """The lines of ``text``; joined together they give ``text`` again."""
     text = F.coalesce(text, F.lit(""))
-    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ENDS, text)
     pattern = "(?<=" + "|".join(re.escape(end) for end in ENDS) + ")"
-    return F.when(F.contains(text, F.lit(MARK)), F.split(text, pattern)).otherwise(F.split(marked, MARK))
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, pattern)).otherwise(F.split(_marked(text), MARK))
+
+
+def line_count(text: Column) -> Column:
+    """Number of ``lines``, without splitting the text."""
+    text = F.coalesce(text, F.lit(""))
+    marks = F.char_length(_marked(text)) - F.char_length(text)
+    return F.when(F.contains(text, F.lit(MARK)), F.size(lines(text))).otherwise(marks + 1).cast("long")
 
 
 def _chars(line: Column) -> Column:
@@ -123,12 +133,13 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     before = F.pmod("place", F.lit(size))
     starts = later.groupBy(F.call_function("div", F.col("place") - before, F.lit(size)).alias("_order"), F.col("text_key").alias("_text_key")).agg(F.collect_set(before.cast("int") + 1).alias("_starts"))
     same = (order(F.col(doc_id)).cast("long") == F.col("_order")) & (F.xxhash64(text) == F.col("_text_key"))
-    joined = documents.join(starts, same, "left").withColumn("_lines", lines(F.col(text)))
-    joined = joined.withColumn("_chars", F.when(F.col("_starts").isNotNull(), F.transform("_lines", _chars)))
+    changed = F.col("_starts").isNotNull()
+    # Only texts that lose something are split into lines again.
+    joined = documents.join(starts, same, "left").withColumn("_lines", F.when(changed, lines(F.col(text))))
+    joined = joined.withColumn("_chars", F.transform("_lines", _chars))
     covered = F.array_distinct(F.flatten(F.transform("_starts", lambda i: _run_at(F.col("_chars"), i, min_chars))))
     kept = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "_covered")
-    changed = F.col("_starts").isNotNull()
     out = {text: F.when(changed, F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i)), "")).otherwise(F.col(text))}
     if counts:
-        out |= {"n_lines": F.size("_lines").cast("long"), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
+        out |= {"n_lines": line_count(F.col(text)), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
     return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_chars", "_covered")

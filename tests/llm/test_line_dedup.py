@@ -2,7 +2,9 @@
 
 import random
 
-from ledgerline.llm.line_dedup import lines, remove_repeated_lines
+from pyspark.sql import functions as F
+
+from ledgerline.llm.line_dedup import line_count, lines, remove_repeated_lines
 from tests.conftest import spark
 
 PASSAGE = "The harbour was closed for repairs. Boats waited outside the wall, and nobody knew for how long."
@@ -86,6 +88,7 @@ def test_lines_restore_the_text(spark):
     text = "a, b; c.\n\n  d! ￿ e? f"
     df = spark.createDataFrame([(text,), (text.replace("￿", "g"),), ("",)], "text string")
     assert [("".join(r[0])) for r in df.select(lines(df.text)).collect()] == [text, text.replace("￿", "g"), ""]
+    assert df.filter(line_count(df.text) != F.size(lines(df.text))).isEmpty()
 
 
 def test_empty_table(spark):
