@@ -85,12 +85,14 @@ def mixed_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     The document at a source's cut appears with the beginning of its text.
     Documents of which nothing is taken are left out.  Rows alike in id and
-    text share evenly what is taken of them.
+    text share evenly what is taken of them.  A column ``copy`` that the
+    documents have themselves stays as it is.
     """
     mixed = mix_sources(documents, doc_id, text, source, weights, most, seed).filter("size > 0")
     shares = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("size").alias("_size")).agg(F.floor(F.avg("taken")).alias("_taken")).filter("_taken > 0")
     same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_key"))
-    copies = documents.join(shares, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("copy") - 1) * F.col("_size"))
+    copies = documents.join(shares, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
     cut = F.when(words < F.col("_size"), first_words(F.col(text), words)).otherwise(F.col(text))
-    return copies.withColumn(text, cut).drop("_id", "_text_key", "_size", "_taken")
+    mix = copies.withColumn(text, cut).drop("_id", "_text_key", "_size", "_taken")
+    return mix.drop("_copy") if "copy" in documents.columns else mix.withColumnRenamed("_copy", "copy")

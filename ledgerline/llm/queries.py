@@ -52,7 +52,7 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
-    return mix_sources(table(spark, tables_dir, "documents")).drop("text_key")
+    return mix_sources(table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def fold(parts: int):
