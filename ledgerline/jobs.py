@@ -27,9 +27,9 @@ from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
-from ledgerline.plans import gold, load_audit, pipeline, quality, questions, refresh
+from ledgerline.plans import gold, load_audit, pipeline, quality, questions, refresh, trace
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
-from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, star_wide_view
+from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, publish_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
 from ledgerline.session import materialize, work_area
 from ledgerline.sources import archives as arch
@@ -387,8 +387,14 @@ def sales_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Customer, Product and Date entities of the business vocabulary, for
-    readers that do not know the Gold tables."""
-    return master_entities(star(spark, tables_dir))
+    readers that do not know the Gold tables.  Each is also a view of its name in
+    the store's database."""
+    store = _seeded_store(spark, tables_dir, "entities")
+    lines = pipeline.load_silver(store, typed_lines(spark, tables_dir), CUTOFF, RUN_TS)
+    for load in (pipeline.load_customer_dimension, pipeline.load_product_dimension, pipeline.load_date_dimension):
+        load(store, lines)
+    entities = {name: spark.table(view) for name, view in publish_entities(store).items()}
+    return master_entities(Star(fact=None, **entities))
 
 
 # Questions --------------------------------------------------------------------------------
@@ -522,6 +528,13 @@ def archive_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.malformed_lines(arch.read_landed_lines(files, bronze_dir), files)
 
 
+def sale_source_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every Silver row built from the archives: the archive, member and
+    line it was taken from, and how many lines hold its key."""
+    _, bronze_dir, files = ingest(spark, tables_dir, "trace")
+    return trace.trace_lines(arch.type_landed_lines(arch.read_landed_lines(files, bronze_dir)), files)
+
+
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives -> Bronze -> Silver -> Gold from empty stores; rows per layer."""
     store, bronze_dir, files = ingest(spark, tables_dir, "full_refresh")

@@ -14,6 +14,7 @@ from ledgerline.operators.merge import (
     upsert_all,
     upsert_columns,
 )
+from ledgerline.operators.ranks import rank_within
 from ledgerline.operators.summary import distinct_count, latest_rows, preview, row_count, rows_with_null, splittable, unique_on
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "new_members",
     "null_safe_match",
     "preview",
+    "rank_within",
     "replace_keys",
     "row_count",
     "rows_with_null",

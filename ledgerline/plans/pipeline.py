@@ -27,14 +27,10 @@ from ledgerline.plans.silver import (
     silver_first_load,
 )
 from ledgerline.plans.star import Star
-from ledgerline.schemas import SILVER_COLUMNS
+from ledgerline.schemas import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, PRODUCT_TABLE, SILVER_COLUMNS
 from ledgerline.sources.tables import TableStore
 
 SILVER_TABLE = "silver_orders"
-DATE_TABLE = "dimdate_gold"
-CUSTOMER_TABLE = "dimcustomer_gold"
-PRODUCT_TABLE = "dimproduct_gold"
-FACT_TABLE = "factsales_gold"
 QUARANTINE_TABLE = "quarantined_order_lines"
 GOLD_TABLES = [DATE_TABLE, CUSTOMER_TABLE, PRODUCT_TABLE, FACT_TABLE]
 REPLAY_LOG = "silver_replay_log"

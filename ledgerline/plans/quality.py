@@ -16,6 +16,10 @@ from ledgerline.schemas import ORDER_KEY
 from ledgerline.sources.bronze import TYPED_FIELDS, source_file_name, typed_field
 
 
+#: Parts of a table that are compared by digest; at most so many numbers reach the driver.
+DIGEST_BUCKETS = 4096
+
+
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """``measure, value``: the row count of each named DataFrame."""
     parts = [df.agg(F.lit(name).alias("measure"), F.count(F.lit(1)).alias("value")) for name, df in layers.items()]
@@ -168,9 +172,28 @@ def malformed_lines(lines: DataFrame, files: DataFrame, width: int = 9) -> DataF
 
 def rerun_diff(before: DataFrame, after: DataFrame, ignore: Sequence[str] = ("ModifiedTS",)) -> DataFrame:
     """``only_before, only_after``: rows of each side missing from the other,
-    compared as multisets over all columns except ``ignore``."""
+    compared as multisets over all columns except ``ignore``.
+
+    Digests tell first which buckets of rows differ; only those are shuffled
+    and compared."""
     cols = [c for c in before.columns if c not in ignore]
-    return multiset_difference(before.select(*cols), after.select(*cols))
+    before, after = before.select(*cols), after.select(*cols)
+    differ = F.pmod(F.xxhash64(*cols), F.lit(DIGEST_BUCKETS)).isin(differing_buckets(before, after))
+    return multiset_difference(before.filter(differ), after.filter(differ))
+
+
+def differing_buckets(before: DataFrame, after: DataFrame) -> list[int]:
+    """Hash buckets in which the two tables hold different rows.
+
+    A bucket's digest is the number of its rows and the sum of their hashes,
+    so neither order nor partitioning matters, and each task sends one row
+    per bucket."""
+    signed = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    hashed = signed.select("_side", F.xxhash64(*before.columns).alias("_hash"))
+    # Halves of the hashes, whose sums stay within a long.
+    halves = [F.lit(1), F.col("_hash").bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned("_hash", 32)]
+    digests = hashed.groupBy(F.pmod("_hash", F.lit(DIGEST_BUCKETS)).alias("bucket")).agg(*[F.sum(F.col("_side") * half).alias(f"d{i}") for i, half in enumerate(halves)])
+    return [r["bucket"] for r in digests.filter("d0 != 0 or d1 != 0 or d2 != 0").collect()]
 
 
 def multiset_difference(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import sales_amount, year_month
+from ledgerline.operators import rank_within
 from ledgerline.plans.star import (
     CUSTOMER_ATTRIBUTES,
     DATE_ATTRIBUTES,
@@ -259,8 +260,8 @@ def product_period_sales(star: Star, grain: str = "month") -> DataFrame:
     sums = linked.groupBy(*by, "ProductID").agg(
         F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("volume").cast("long").alias("volume")
     )
-    order = Window.partitionBy(*by).orderBy(F.col("revenue").desc_nulls_last(), F.col("ProductID").asc())
-    return sums.withColumn("rank", F.row_number().over(order).cast("int")).select(*by, "ProductID", "revenue", "volume", "rank")
+    ranked = rank_within(sums, by, [F.col("revenue").desc_nulls_last(), F.col("ProductID").asc()])
+    return ranked.select(*by, "ProductID", "revenue", "volume", F.col("rank").cast("int"))
 
 
 # Audit ---------------------------------------------------------------------------------

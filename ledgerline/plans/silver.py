@@ -37,9 +37,11 @@ def silver_rows(
     cutoff: dt.date = DEFAULT_CUTOFF,
     run_ts: dt.datetime | Column | None = None,
     file_col: str = "file_name",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Lineage, flag, audit times and cleaning of typed order lines, before
-    deduplication.  ``run_ts`` defaults to the current time."""
+    deduplication.  ``run_ts`` defaults to the current time; columns named in
+    ``extra`` are kept as they are."""
     stamp = F.current_timestamp() if run_ts is None else _ts(run_ts)
     return typed.select(
         *[
@@ -54,6 +56,7 @@ def silver_rows(
         flag_before(F.col("OrderDate"), cutoff).alias("IsFlagged"),
         stamp.alias("CreatedTS"),
         stamp.alias("ModifiedTS"),
+        *extra,
     )
 
 

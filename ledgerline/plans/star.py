@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import splittable, unique_on
-from ledgerline.schemas import FACT_COLUMNS
+from ledgerline.schemas import CUSTOMER_TABLE, DATE_TABLE, FACT_COLUMNS, FACT_TABLE, PRODUCT_TABLE
+from ledgerline.sources.tables import TableStore
 
 CUSTOMER_ATTRIBUTES = ["CustomerName", "Email", "First", "Last"]
 PRODUCT_ATTRIBUTES = ["Item", "ItemName", "ItemSize"]
@@ -34,6 +35,12 @@ SALES_ENTITY = [
     "Tax",
     "SalesAmount",
 ]
+ENTITY_PROPERTIES = {
+    "sales": SALES_ENTITY,
+    "customer": ["CustomerID", *CUSTOMER_ATTRIBUTES],
+    "product": ["ProductID", *PRODUCT_ATTRIBUTES],
+    "date": ["DateKey", "OrderDate", *DATE_ATTRIBUTES],
+}
 
 
 @dataclass(frozen=True)
@@ -83,13 +90,25 @@ def star_wide_view(star: Star) -> DataFrame:
 
 def entity_view(star: Star, entity: str = "sales") -> DataFrame:
     """A Gold table projected to an entity's bound properties."""
-    views = {
-        "sales": lambda: star.fact.select(*SALES_ENTITY),
-        "customer": lambda: star.customer.select("CustomerID", *CUSTOMER_ATTRIBUTES),
-        "product": lambda: star.product.select("ProductID", *PRODUCT_ATTRIBUTES),
-        "date": lambda: star.date.select("DateKey", "OrderDate", *DATE_ATTRIBUTES),
-    }
-    return views[entity]()
+    table = star.fact if entity == "sales" else getattr(star, entity)
+    return table.select(*ENTITY_PROPERTIES[entity])
+
+
+ENTITY_TABLES = {"sales": FACT_TABLE, "customer": CUSTOMER_TABLE, "product": PRODUCT_TABLE, "date": DATE_TABLE}
+
+
+def publish_entities(store: TableStore) -> dict[str, str]:
+    """Register a catalog view for each entity whose table is stored, named for the entity.
+
+    ``SELECT * FROM <database>.Customer`` gives exactly the bound properties,
+    always of the table's current version.  Returns entity -> view."""
+    views = {}
+    for entity, table in ENTITY_TABLES.items():
+        if store.exists(table):
+            views[entity] = store.qualified(entity.capitalize())
+            columns = ", ".join(f"`{c}`" for c in ENTITY_PROPERTIES[entity])
+            store.spark.sql(f"CREATE OR REPLACE VIEW {views[entity]} AS SELECT {columns} FROM {store.qualified(table)}")
+    return views
 
 
 def master_entities(star: Star) -> DataFrame:

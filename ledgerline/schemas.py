@@ -25,6 +25,12 @@ ORDER_FIELDS = [
 # Business key of an order line (Silver and the sales fact).
 ORDER_KEY = ["SalesOrderNumber", "SalesOrderLineNumber"]
 
+# Names of the stored star.
+DATE_TABLE = "dimdate_gold"
+CUSTOMER_TABLE = "dimcustomer_gold"
+PRODUCT_TABLE = "dimproduct_gold"
+FACT_TABLE = "factsales_gold"
+
 MONEY = T.DecimalType(18, 4)
 AMOUNT = T.DecimalType(18, 2)
 
