@@ -27,7 +27,7 @@ from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
-from ledgerline.plans import gold, load_audit, pipeline, quality, questions, refresh, trace
+from ledgerline.plans import gold, history, load_audit, pipeline, quality, questions, refresh, repair, trace
 from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
 from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, publish_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
@@ -159,6 +159,26 @@ def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_audit.append_load_audit(new_store(spark, "load_audit"), typed_lines(spark, tables_dir), CUTOFF)
 
 
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each order line has had and when it held, as a stored table."""
+    store = new_store(spark, "history")
+    return store.write(history.HISTORY_TABLE, history.order_line_history(typed_lines(spark, tables_dir), CUTOFF))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as first reported and now, and what late and
+    corrected lines did to it."""
+    batches = table(spark, tables_dir, "order_lines").select("landed_at").distinct()
+    return history.revenue_restatements(order_line_history(spark, tables_dir), batches)
+
+
+def repair_stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored Silver table with repeated keys, brought back to one row per key."""
+    store = new_store(spark, "repair")
+    pipeline.seed(store, {pipeline.SILVER_TABLE: table(spark, tables_dir, "prior_silver_orders")})
+    return repair.repair_silver(store)
+
+
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load only sound Bronze lines into Silver; one row per problem of the
     lines that were set aside."""

@@ -1,7 +1,6 @@
 """What each landing batch did to Silver.
 
-Merging batch after batch leaves one version of a key per batch that holds
-it.  Set side by side in one pass, these versions tell which keys a batch
+The states that the batches leave of each key tell which keys a batch
 inserted, updated or really changed, without merging anything again.
 """
 
@@ -13,9 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.flags import DEFAULT_CUTOFF
-from ledgerline.operators import keep_greatest
-from ledgerline.plans.silver import WINNER_ORDER, silver_rows
-from ledgerline.schemas import ORDER_KEY
+from ledgerline.plans.history import batch_states
 from ledgerline.sources.tables import TableStore
 
 AUDIT_TABLE = "silver_load_audit"
@@ -29,18 +26,12 @@ def load_history(typed: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFram
     audit times, differ from those of the last batch that held them.
     ``silver_rows`` is the size of Silver after the batch.
     """
-    # One version per key and batch, so a key that fills many lines is cut down before it moves.
-    versions = keep_greatest(silver_rows(typed, cutoff, F.col("landed_at")), [*ORDER_KEY, "CreatedTS"], WINNER_ORDER)
-    values = F.struct(*[c for c in WINNER_ORDER if c != "FileName"])
-    by_key = Window.partitionBy(*ORDER_KEY).orderBy("CreatedTS")
-    history = versions.select(F.col("CreatedTS").alias("landed_at"), values.alias("now"), F.lag(values).over(by_key).alias("before"))
-    # The values of a stored row are a struct, never NULL, so only a first version has none before it.
     first = F.col("before").isNull()
-    keys = history.groupBy("landed_at").agg(
+    keys = batch_states(typed, cutoff).groupBy("landed_at").agg(
         F.count(F.lit(1)).alias("batch_keys"),
         F.count_if(first).alias("inserted"),
         F.count_if(~first).alias("updated"),
-        F.count_if(~first & (~F.col("now").eqNullSafe(F.col("before")))).alias("changed"),
+        F.count_if(~first & F.col("changed")).alias("changed"),
     )
     lines = typed.groupBy("landed_at").agg(F.count(F.lit(1)).alias("bronze_lines"))
     # One row per batch from here on.

@@ -269,6 +269,60 @@ batches AS (
 SELECT landed_at, bronze_lines, batch_keys, inserted, updated, changed, CAST(SUM(inserted) OVER (ORDER BY landed_at) AS BIGINT) AS silver_rows
 FROM batches JOIN (SELECT landed_at, COUNT(*) AS bronze_lines FROM order_lines GROUP BY landed_at) USING (landed_at)
 """
+_BATCH_VERSIONS = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f""",
+versions AS (
+  SELECT * EXCLUDE (rn), row{_VERSION} AS version FROM (
+    SELECT *, row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber, landed_at ORDER BY {WINNER}) AS rn FROM batch_rows
+  ) WHERE rn = 1
+)"""
+ORDER_LINE_HISTORY = _BATCH_VERSIONS + """,
+opened AS (
+  SELECT * FROM (
+    SELECT *, lag(version) OVER w AS previous, row_number() OVER w AS n FROM versions
+    WINDOW w AS (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY landed_at)
+  ) WHERE n = 1 OR version IS DISTINCT FROM previous
+)
+SELECT SalesOrderNumber, SalesOrderLineNumber, OrderDate, CustomerName, Email, Item, Quantity, UnitPrice, Tax, FileName, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY landed_at) AS valid_to
+FROM opened
+"""
+# Silver as it stood after each month's closing batch, put together anew for every month.
+REVENUE_RESTATEMENTS = _BATCH_VERSIONS + """,
+amounts AS (
+  SELECT SalesOrderNumber, SalesOrderLineNumber, landed_at, date_trunc('month', OrderDate) AS month,
+    TRY_CAST(round(Quantity * UnitPrice + Tax, 2) AS DECIMAL(18,2)) AS amount,
+    MIN(landed_at) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber) AS first_seen
+  FROM versions
+),
+final AS (SELECT DISTINCT ON (SalesOrderNumber, SalesOrderLineNumber) * FROM amounts ORDER BY SalesOrderNumber, SalesOrderLineNumber, landed_at DESC),
+months AS (
+  SELECT month, (SELECT MIN(landed_at) FROM order_lines WHERE landed_at >= (month + INTERVAL 1 MONTH)::TIMESTAMPTZ) AS closed_at
+  FROM (SELECT DISTINCT month FROM final WHERE month IS NOT NULL)
+),
+stood AS (
+  SELECT DISTINCT ON (m.month, SalesOrderNumber, SalesOrderLineNumber) m.month AS reported_month, a.month, a.amount
+  FROM months m JOIN amounts a ON a.landed_at <= m.closed_at
+  ORDER BY m.month, SalesOrderNumber, SalesOrderLineNumber, a.landed_at DESC
+),
+sums AS (
+  SELECT m.month, m.closed_at,
+    COALESCE((SELECT SUM(amount) FROM stood t WHERE t.reported_month = m.month AND t.month = m.month), 0) AS reported,
+    COALESCE((SELECT SUM(amount) FROM final f WHERE f.month = m.month AND f.first_seen > m.closed_at), 0) AS late,
+    COALESCE((SELECT SUM(amount) FROM final f WHERE f.month = m.month), 0) AS current
+  FROM months m
+)
+SELECT strftime(month, '%Y%m') AS yyyymm, closed_at, CAST(CASE WHEN closed_at IS NOT NULL THEN reported END AS DECIMAL(28,2)) AS reported,
+  CAST(CASE WHEN closed_at IS NOT NULL THEN late END AS DECIMAL(28,2)) AS late,
+  CAST(CASE WHEN closed_at IS NOT NULL THEN current - reported - late END AS DECIMAL(28,2)) AS corrected, CAST(current AS DECIMAL(28,2)) AS current
+FROM sums
+"""
+REPAIR_STORED_SILVER = f"""
+SELECT * EXCLUDE (rn, first_created) REPLACE (first_created AS CreatedTS) FROM (
+  SELECT {SILVER_COLS}, MIN(CreatedTS) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber) AS first_created,
+    row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY ModifiedTS DESC NULLS LAST, {WINNER}, IsFlagged DESC NULLS LAST) AS rn
+  FROM prior_silver_orders
+) WHERE rn = 1
+"""
 SILVER_MERGE_PRIOR = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS)) + _MERGED_WITH_PRIOR
 INCREMENTAL_REFRESH_RUN = with_ctes(TYPED_LINES, silver_cte(NEXT_RUN_TS), f"merged AS ({_MERGED_WITH_PRIOR})", gold_ctes(silver="merged")) + f" SELECT {FACT_COLS} FROM fact"
 SILVER_BATCH_REPLAY = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f"""
@@ -508,6 +562,9 @@ def all_queries() -> dict[str, str]:
         "silver_first_load": SILVER_FIRST_LOAD,
         "silver_from_csv_folder": SILVER_FROM_CSV_FOLDER,
         "load_audit_log": LOAD_AUDIT_LOG,
+        "order_line_history": ORDER_LINE_HISTORY,
+        "revenue_restatements": REVENUE_RESTATEMENTS,
+        "repair_stored_silver": REPAIR_STORED_SILVER,
         "silver_merge_prior": SILVER_MERGE_PRIOR,
         "silver_batch_replay": SILVER_BATCH_REPLAY,
         "stream_orders_to_silver": SILVER_BATCH_REPLAY,
