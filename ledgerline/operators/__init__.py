@@ -11,11 +11,9 @@ from ledgerline.operators.merge import (
     merge_into,
     new_members,
     replace_keys,
-    upsert_all,
-    upsert_columns,
 )
 from ledgerline.operators.ranks import rank_within
-from ledgerline.operators.summary import distinct_count, latest_rows, preview, row_count, rows_with_null, splittable, unique_on
+from ledgerline.operators.summary import distinct_count, latest_rows, preview, splittable, unique_on
 
 __all__ = [
     "assign_keys",
@@ -34,10 +32,6 @@ __all__ = [
     "preview",
     "rank_within",
     "replace_keys",
-    "row_count",
-    "rows_with_null",
     "splittable",
     "unique_on",
-    "upsert_all",
-    "upsert_columns",
 ]

@@ -71,16 +71,6 @@ def merge_into(
     return updated.unionByName(_unmatched_source(source, target, keys).select(*columns))
 
 
-def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Iterable[str]) -> DataFrame:
-    """Matched rows take the listed columns; new keys are inserted."""
-    return merge_into(target, source, keys, update=list(update))
-
-
-def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Matched rows are replaced by the source row; new keys are inserted."""
-    return merge_into(target, source, keys)
-
-
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert source rows whose key the target lacks; never update."""
     return target.unionByName(_unmatched_source(source, target, keys).select(*target.columns))

@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators.dedup import keep_greatest
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``rows``: the table's cardinality."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """One row, ``distinct_values``: distinct values of ``col``, NULL counted
     as one value (unlike ``count(DISTINCT ...)``)."""
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
-def rows_with_null(df: DataFrame, col: str) -> DataFrame:
-    """The rows where ``col`` is NULL (pushed down to the scan)."""
-    return df.filter(F.col(col).isNull())
-
-
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows, for a quick look."""
     return df.limit(n)

@@ -159,15 +159,6 @@ def run_pipeline(
     return Star(fact=fact, customer=customers, product=products, date=dates)
 
 
-def stored_star(store: TableStore) -> Star:
-    return Star(
-        fact=store.read(FACT_TABLE),
-        customer=store.read(CUSTOMER_TABLE),
-        product=store.read(PRODUCT_TABLE),
-        date=store.read(DATE_TABLE),
-    )
-
-
 # Replaying landing batches ----------------------------------------------------------
 
 

@@ -26,12 +26,6 @@ def _ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-def with_audit_times(df: DataFrame, run_ts: dt.datetime | Column | None = None) -> DataFrame:
-    """Set ``CreatedTS`` and ``ModifiedTS`` to the load time (default: now)."""
-    stamp = F.current_timestamp() if run_ts is None else _ts(run_ts)
-    return df.withColumns({"CreatedTS": stamp, "ModifiedTS": stamp})
-
-
 def silver_rows(
     typed: DataFrame,
     cutoff: dt.date = DEFAULT_CUTOFF,

@@ -80,10 +80,6 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        """The stored table, or ``empty`` when it has not been written yet."""
-        return self.read(name) if self.exists(name) else empty
-
     def location(self, name: str) -> str | None:
         if not self.exists(name):
             return None
@@ -160,21 +156,3 @@ class TableStore:
             return {(f.name.lower(), f.dataType.simpleString()) for f in s.fields}
 
         return shape(a) == shape(b)
-
-
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Another layer's table read by location."""
-    return spark.read.format(fmt).load(path)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table read by (qualified) name."""
-    return spark.table(name)
-
-
-def create_or_merge(store: TableStore, name: str, df: DataFrame, merge) -> DataFrame:
-    """Create and register the table on the first write; on later writes
-    store ``merge(current_table, df)`` as its next version."""
-    if store.exists(name):
-        return store.write(name, merge(store.read(name), df))
-    return store.write(name, df)

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerline.operators import changed_rows, replace_keys
 from ledgerline.plans import pipeline, refresh
-from ledgerline.schemas import ORDER_FIELDS, ORDER_KEY, ORDER_TYPES
+from ledgerline.schemas import ORDER_FIELDS, ORDER_TYPES
 from ledgerline.session import work_area
 from pyspark.sql import types as T
 
