@@ -10,6 +10,7 @@ nothing.
 from __future__ import annotations
 
 import base64
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -20,9 +21,27 @@ from pyspark.sql import functions as F
 
 #: Splits text before byte pairs are merged; belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern means it, and the length from which a run of it is encoded by itself.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONGEST_BLANK = 10_000
 GROUP = ["source", "lang", "version"]
 
 
+def count_tokens(encoding, text: str, longest_blank: int = LONGEST_BLANK) -> int:
+    """Number of tokens of ``text``, whatever its length.
+
+    The tokenizer's pattern matcher gives up on very long white space, which
+    is one piece up to the character before the next word.  Such pieces are
+    encoded by themselves, and the texts between them as usual."""
+    total, start = 0, 0
+    for run in re.finditer(f"{BLANK}{{{longest_blank},}}", text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encoding.encode_ordinary(text[start : run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_counter(rank_file: str):
     """A function of a text column that counts byte-pair tokens by the ranks in ``rank_file``.
 
@@ -38,7 +57,7 @@ def token_counter(rank_file: str):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in texts:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in batch], dtype="int64")
+            yield pd.Series([count_tokens(encoding, t) if t else 0 for t in batch], dtype="int64")
 
     return count
 
