@@ -27,9 +27,9 @@ from ledgerline.functions import clean_email, clean_name, sales_amount
 from ledgerline.functions.flags import DEFAULT_CUTOFF, flag_before
 from ledgerline.functions.parsing import blank_to_null
 from ledgerline.operators import latest_rows, max_key, new_members, preview
-from ledgerline.plans import gold, history, load_audit, pipeline, quality, questions, refresh, repair, trace
-from ledgerline.plans.silver import WINNER_ORDER, silver_first_load, silver_rows
-from ledgerline.plans.star import SALES_ENTITY, Star, entity_view, master_entities, publish_entities, star_wide_view
+from ledgerline.plans import erasure, gold, history, load_audit, pipeline, quality, questions, refresh, repair, trace, withdraw
+from ledgerline.plans.silver import WINNER_ORDER, batch_versions, silver_first_load, silver_rows
+from ledgerline.plans.star import SALES_ENTITY, Star, customer_lookup, entity_view, master_entities, publish_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
 from ledgerline.session import materialize, work_area
 from ledgerline.sources import archives as arch
@@ -199,6 +199,17 @@ def silver_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.replay_batches(store, typed_lines(spark, tables_dir), CUTOFF)
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries of June 2020 taken out of a stored Silver table and its
+    star again; every key they held and what became of it."""
+    store = refresh.open_store(spark, work_area(spark, "withdraw"), f"ledgerline_withdraw_{uuid.uuid4().hex[:8]}", buckets=8)
+    lines = typed_lines(spark, tables_dir)
+    pipeline.load_gold(store, store.write(pipeline.SILVER_TABLE, batch_versions(lines, CUTOFF)))
+    since, until = (F.lit(dt.datetime(2020, month, 1, tzinfo=UTC)) for month in (6, 7))
+    june = lines.filter((F.col("landed_at") >= since) & (F.col("landed_at") < until))
+    return withdraw.withdraw_deliveries(store, lines, june, CUTOFF)
+
+
 def line_sales_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax-inclusive amount of every Silver line."""
     return silver(spark, tables_dir).select(
@@ -342,6 +353,18 @@ def gold_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_load(spark, tables_dir, "gold_fact").fact
 
 
+def forget_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One customer erased from stored Bronze lines, Silver and the star; every
+    sale with the customer it belongs to afterwards."""
+    earlier = _seeded_store(spark, tables_dir, "forget")
+    store = refresh.open_store(spark, earlier.root, f"{earlier.database}_next", buckets=8)
+    bronze = store.write(pipeline.BRONZE_TABLE, table(spark, tables_dir, "order_lines"))
+    loaded = pipeline.run_load(store, parse_order_lines(bronze), CUTOFF, RUN_TS)
+    erasure.forget_customer(store, QUESTION_CUSTOMER, QUESTION_EMAIL)
+    left = Star(store.read(pipeline.FACT_TABLE), store.read(pipeline.CUSTOMER_TABLE), loaded.product, loaded.date)
+    return left.fact.join(customer_lookup(left), "CustomerID", "left").select(*ORDER_KEY, "CustomerID", "CustomerName", "Email", "SalesAmount")
+
+
 def customer_identity_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mails held by several customer rows of the extended dimension."""
     dim = gold.build_customer_dimension(silver(spark, tables_dir), table(spark, tables_dir, "prior_dimcustomer"))
@@ -480,6 +503,11 @@ def best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.best_sellers(star(spark, tables_dir, dimensions=["product"]), 10, "volume")
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two products that share an order, and how much more often than by chance."""
+    return questions.products_bought_together(star(spark, tables_dir, dimensions=["product"]))
+
+
 def sales_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, volume and revenue per product size."""
     return questions.sales_by_size(star(spark, tables_dir, dimensions=["product"]))

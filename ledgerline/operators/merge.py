@@ -88,9 +88,11 @@ def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], comp
     return joined.filter(F.col(_MATCHED).isNull() | ~same).select(*source.columns).dropDuplicates(list(keys))
 
 
-def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with all rows of the source's keys replaced by the source's rows; either may repeat a key."""
-    replaced = _prefixed(source.select(*keys).distinct(), _SRC)
+def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
+    """The target with all rows of the source's keys replaced by the source's rows; either may repeat a key.
+
+    Where ``replaced`` is given, rows of its keys go instead, also those for which the source has nothing."""
+    replaced = _prefixed((source if replaced is None else replaced).select(*keys).distinct(), _SRC)
     return target.join(replaced, null_safe_match(keys, _SRC), "left_anti").unionByName(source.select(*target.columns))
 
 

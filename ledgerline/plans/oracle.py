@@ -546,6 +546,45 @@ SELECT table_name, CAST(0 AS BIGINT) AS only_before, CAST(0 AS BIGINT) AS only_a
 FROM (VALUES ('silver_orders'), ('dimdate_gold'), ('dimcustomer_gold'), ('dimproduct_gold'), ('factsales_gold')) t(table_name)
 """
 
+WITHDRAW_DELIVERY = with_ctes(TYPED_LINES, silver_rows_cte("landed_at", name="batch_rows")) + f""",
+judged AS (SELECT *, landed_at >= TIMESTAMPTZ '2020-06-01 00:00:00+00' AND landed_at < TIMESTAMPTZ '2020-07-01 00:00:00+00' AS withdrawn FROM batch_rows),
+t AS (SELECT SalesOrderNumber, SalesOrderLineNumber, MAX(landed_at) AS last_withdrawn FROM judged WHERE withdrawn GROUP BY ALL),
+s AS (
+  SELECT * FROM (
+    SELECT *, MIN(landed_at) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber) AS first_seen,
+      row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber ORDER BY landed_at DESC, {WINNER}) AS rn
+    FROM judged WHERE NOT withdrawn
+  ) WHERE rn = 1
+)
+SELECT t.SalesOrderNumber, t.SalesOrderLineNumber,
+  CASE WHEN s.landed_at IS NULL THEN 'deleted' WHEN s.landed_at > t.last_withdrawn THEN 'kept' ELSE 'restored' END AS action,
+  s.OrderDate, s.CustomerName, s.Email, s.Item, s.Quantity, s.UnitPrice, s.Tax, s.FileName, s.IsFlagged, s.first_seen AS CreatedTS, s.ModifiedTS
+FROM t LEFT JOIN s ON {MATCH_KEY}
+"""
+FORGET_CUSTOMER = STAR_BASE + """,
+forgotten AS (
+  SELECT CustomerID FROM dimcustomer WHERE Email = 'compras@horizonte-distrib.example'
+    OR (lower(CustomerName) = 'distribuidora horizonte exemplo ltda' AND Email IN ('', 'unknown@unknown.com'))
+),
+member AS (
+  SELECT COALESCE(MIN(CustomerID) FILTER (WHERE CustomerName = 'Unknown' AND Email = 'unknown@unknown.com'), MAX(CustomerID) + 1) AS id FROM dimcustomer
+),
+moved AS (SELECT * REPLACE (CASE WHEN CustomerID IN (FROM forgotten) THEN (FROM member) ELSE CustomerID END AS CustomerID) FROM fact)
+SELECT SalesOrderNumber, SalesOrderLineNumber, CustomerID,
+  CASE WHEN CustomerID = (FROM member) THEN 'Unknown' ELSE CustomerName END AS CustomerName,
+  CASE WHEN CustomerID = (FROM member) THEN 'unknown@unknown.com' ELSE Email END AS Email, SalesAmount
+FROM moved LEFT JOIN cust_by_id USING (CustomerID)
+"""
+PRODUCTS_BOUGHT_TOGETHER = STAR_BASE + """,
+baskets AS (SELECT DISTINCT SalesOrderNumber, ProductID FROM fact WHERE SalesOrderNumber IS NOT NULL AND ProductID IS NOT NULL),
+held AS (SELECT ProductID, COUNT(*) AS n FROM baskets GROUP BY ProductID)
+SELECT a.ProductID AS product_a, b.ProductID AS product_b, COUNT(*) AS orders, ANY_VALUE(x.n) AS orders_a, ANY_VALUE(y.n) AS orders_b,
+  CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT SalesOrderNumber) FROM baskets) / (CAST(ANY_VALUE(x.n) AS DOUBLE) * ANY_VALUE(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.SalesOrderNumber = b.SalesOrderNumber AND a.ProductID < b.ProductID
+JOIN held x ON x.ProductID = a.ProductID JOIN held y ON y.ProductID = b.ProductID
+GROUP BY a.ProductID, b.ProductID
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB statement, for every job whose result SQL can
@@ -610,6 +649,9 @@ def all_queries() -> dict[str, str]:
         "product_period_sales": PRODUCT_PERIOD_SALES,
         "compare_periods": COMPARE_PERIODS,
         "summarize_by_attributes": SUMMARIZE_BY_ATTRIBUTES,
+        "withdraw_delivery": WITHDRAW_DELIVERY,
+        "forget_customer": FORGET_CUSTOMER,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
         "incremental_refresh_run": INCREMENTAL_REFRESH_RUN,
         "rerun_unchanged": RERUN_UNCHANGED,
         "gold_two_batch_load": GOLD_TWO_BATCH_LOAD,

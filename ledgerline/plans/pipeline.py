@@ -34,6 +34,10 @@ SILVER_TABLE = "silver_orders"
 QUARANTINE_TABLE = "quarantined_order_lines"
 GOLD_TABLES = [DATE_TABLE, CUSTOMER_TABLE, PRODUCT_TABLE, FACT_TABLE]
 REPLAY_LOG = "silver_replay_log"
+BRONZE_TABLE = "bronze_lines"
+WITHDRAWN_TABLE = "withdrawn_deliveries"
+#: What tells one delivery of a file from another; a corrected file may come under the same name.
+DELIVERY = ["file_name", "landed_at"]
 
 
 def seed(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
@@ -42,12 +46,22 @@ def seed(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
         store.write(name, df)
 
 
+def accepted_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """``lines`` without those of deliveries that were withdrawn from ``store``.
+
+    Lines without a landing time are told apart by their file name alone."""
+    if not store.exists(WITHDRAWN_TABLE):
+        return lines
+    known = [c for c in DELIVERY if c in lines.columns]
+    return lines.join(store.read(WITHDRAWN_TABLE).select(*known).distinct(), known, "left_anti")
+
+
 def load_silver(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None) -> DataFrame:
     """Create Silver from the typed lines, or upsert them into it.
 
     The merge reads its source twice (matched rows and new keys); adaptive
     execution reuses the source's shuffle, so it is computed once."""
-    source = silver_first_load(typed, cutoff, run_ts)
+    source = silver_first_load(accepted_lines(store, typed), cutoff, run_ts)
     if store.exists(SILVER_TABLE):
         return store.write(SILVER_TABLE, merge_silver(store.read(SILVER_TABLE), source))
     return store.write(SILVER_TABLE, source.select(*SILVER_COLUMNS))
@@ -165,7 +179,7 @@ def run_pipeline(
 def merge_batch_rows(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Merge typed lines of one or more landing batches into stored Silver,
     each batch stamped with its own ``landed_at``."""
-    source = batch_versions(typed, cutoff)
+    source = batch_versions(accepted_lines(store, typed), cutoff)
     target = store.read(SILVER_TABLE) if store.exists(SILVER_TABLE) else empty_silver(store.spark)
     return store.write(SILVER_TABLE, merge_batches(target, source))
 

@@ -29,6 +29,7 @@ from ledgerline.plans.star import (
     product_lookup,
 )
 from ledgerline.schemas import DEFAULT_MEASURES, SUMMABLE_MEASURES
+from ledgerline.session import materialize
 
 REVENUE = "decimal(28,2)"
 TAX_TOTAL = "decimal(28,4)"
@@ -243,6 +244,25 @@ def best_sellers(star: Star, k: int = 10, measure: str = "volume") -> DataFrame:
     return named.select("rank", "ProductID", "Item", "volume", "revenue")
 
 
+def products_bought_together(star: Star) -> DataFrame:
+    """Every pair of products that share an order, the lower ProductID first.
+
+    ``orders`` hold both products, ``orders_a`` and ``orders_b`` each of them;
+    ``lift`` is how many times more often they meet than products bought
+    independently of each other would.  The baskets are stored before they are
+    joined to themselves, so that adaptive execution can split a large one.
+    """
+    baskets = materialize(star.fact.select("SalesOrderNumber", "ProductID").dropna().distinct(), "baskets")
+    total = baskets.select("SalesOrderNumber").distinct().count()
+    a, b = (baskets.select("SalesOrderNumber", F.col("ProductID").alias(f"product_{side}")) for side in "ab")
+    pairs = a.join(b, "SalesOrderNumber").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    held = baskets.groupBy("ProductID").agg(F.count(F.lit(1)).alias("held"))
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("ProductID").alias(f"product_{side}"), F.col("held").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders").cast("double") * F.lit(total) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def sales_by_size(star: Star) -> DataFrame:
     """Lines, volume and revenue per ``ItemSize``; sales of products without
     a size or without a linked product form the NULL row."""

@@ -15,6 +15,7 @@ Older versions are kept, as a table format's history would be.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,15 @@ class TableStore:
         self._point(name, path, df.schema, by)
         return self.read(name)
 
+    def merge(self, name: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Store ``combine(rows, batch)``, where ``rows`` are the table's rows."""
+        return self.write(name, combine(self.read(name), batch))
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of earlier versions, which no reader of the current table needs."""
+        current = self.version(name)
+        return [self.version_path(name, v) for v in sorted(self._versions(name)) if v != current]
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to an append-only table (such as an audit log)."""
         path = self.version_path(name, 1)
