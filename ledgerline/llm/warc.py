@@ -16,6 +16,8 @@ from ledgerline.session import materialize
 
 MARK = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
+#: What names the text after a record mark.
+TEXT = ["file", "hash", "bytes"]
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BLANK
 
 
@@ -60,26 +62,28 @@ def write_archives(records: DataFrame, folder: str) -> None:
 
 
 def _pieces(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The text after every record mark, and its place.
+    """The places of all texts after a record mark, and those texts.
 
-    Places have ``file``, ``row`` (which names the text), ``at`` (byte
-    offset), ``next`` (where the next record's text must start) and
-    ``whole`` (nothing but the next record follows).
+    Places have ``file``, ``at`` (byte offset), ``next`` (where the next
+    record's text must start), ``whole`` (nothing but the next record follows)
+    and the columns ``TEXT``, which name the text.  They are stored without
+    it; the archives are read again for the texts, which so need not move.
     """
     raw = spark.read.option("lineSep", MARK).text(folder)
-    raw = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"), "value")
+    size = F.octet_length("value").cast("long") + len(MARK)
+    texts = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.xxhash64("value").alias("hash"), size.alias("bytes"), "value")
     head = F.substring_index("value", BLANK, 1)
     length = F.regexp_extract(head, r"(?im)^Content-Length:\s*(\d{1,18})\s*$", 1).try_cast("long")
-    stored = materialize(raw.select("*", (F.octet_length("value").cast("long") + len(MARK)).alias("bytes"), (F.octet_length(head) + len(BLANK)).alias("head"), length.alias("length")), "warc-pieces")
+    stored = materialize(texts.select(*TEXT, "split", F.monotonically_increasing_id().alias("row"), (F.octet_length(head) + len(BLANK)).alias("head"), length.alias("length")), "warc-pieces")
     splits = stored.groupBy("file", "split").agg(F.sum("bytes").alias("total"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("file", "split", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
     within = Window.partitionBy("file", "split").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    places = stored.select("file", "split", "row", "head", "length", "bytes", (F.sum("bytes").over(within) - F.col("bytes")).alias("before")).join(starts, ["file", "split"])
+    places = stored.withColumn("before", F.sum("bytes").over(within) - F.col("bytes")).join(starts, ["file", "split"])
     at = F.col("start") + F.col("before")
     following = at + F.col("head") + F.col("length") + len(BLANK) + len(MARK)
-    placed = places.select("file", "row", at.alias("at"), following.alias("next"), (following == at + F.col("bytes")).alias("whole"))
-    return materialize(placed, "warc-places"), stored
+    placed = places.select(*TEXT, at.alias("at"), following.alias("next"), (following == at + F.col("bytes")).alias("whole"))
+    return materialize(placed, "warc-places"), texts.select(*TEXT, "value")
 
 
 def _reachable(places: DataFrame) -> DataFrame:
@@ -103,15 +107,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` is NULL for records that refer to another.  Files that do not
     start with a record, and anything after a broken record, are left out.
     """
-    places, stored = _pieces(spark, folder)
-    records = places.join(_reachable(places), ["file", "at"])
-    texts = stored.select("row", "value")
-    whole = records.filter("whole").select("row").join(texts, "row").select("value")
-    # A record whose content holds marks lies in several pieces, which are put together again.
-    broken = records.filter("not whole").select("file", F.col("at").alias("_from"), F.col("next").alias("_to"))
-    parts = places.join(broken, "file").filter("at >= _from and at < _to").join(texts, "row")
-    joined = parts.groupBy("file", "_from").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts")).select(F.array_join("parts.value", MARK).alias("value"))
-    text = whole.union(joined)
+    places, texts = _pieces(spark, folder)
+    places = materialize(places.join(_reachable(places).withColumn("record", F.lit(True)), ["file", "at"], "left"), "warc-records")
+    # Nearly every text is one whole record.  The others are parts of a record whose content holds marks, or belong to none.
+    others = materialize(places.filter("not coalesce(record and whole, false)"), "warc-parts")
+    named = others.select(*TEXT).distinct()
+    whole = texts.join(named, TEXT, "left_anti").select("value")
+    part_texts = materialize(texts.join(named, TEXT, "left_semi").dropDuplicates(TEXT), "warc-part-texts")
+    # A record may also read like a part of another one, a page that quotes it.
+    quoted = places.filter("record and whole").join(part_texts, TEXT).select("value")
+    so_far = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    begun = F.last(F.when(F.col("record"), F.struct("at", "next")), ignorenulls=True).over(so_far)
+    parts = others.withColumn("begun", begun).filter("at < begun.next").join(part_texts, TEXT)
+    joined = parts.groupBy("file", "begun").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts")).select(F.array_join("parts.value", MARK).alias("value"))
+    text = whole.union(quoted).union(joined)
     head = text.select("value", F.substring_index("value", BLANK, 1).alias("head"))
     field = lambda name, pattern: F.nullif(F.regexp_extract("head", rf"(?m)^{name}: {pattern}\r?$", 1), F.lit(""))
     return head.withColumn("content", F.expr("substring(value, length(head) + 5, length(value) - length(head) - 8)")).select(

@@ -71,6 +71,18 @@ def test_archives_survive_marks_inside_pages(spark):
     assert got[3]["digest"] == base64.b32encode(hashlib.sha1((fake * 3 + "end").encode()).digest()).decode()
 
 
+def test_a_page_may_quote_records_of_its_own_archive(spark):
+    # The second page is made up of the first one's record, as it stands in the same file.
+    schema, folder = "page_id long, url string, html string", tempfile.mkdtemp(prefix="warc-") + "/archives"
+    first = [(1, "u", "<p>one</p>")]
+    record = page_records(spark.createDataFrame(first, schema), "2024-01-01T00:00:00Z").first()["value"]
+    pages = first + [(2, "u", f"{record}\r\n\r\n{record}\r\n\r\n"), (3, "u", "x" * 3_000_000)] + [(i, "u", f"{record} {i}") for i in range(4, 40)]
+    write_archives(page_records(spark.createDataFrame(pages, schema), "2024-01-01T00:00:00Z").coalesce(1), folder)
+    assert sorted((r["page_id"], r["payload"]) for r in read_archives(spark, folder).collect()) == [(i, html) for i, _, html in pages]
+    write_archives(page_records(spark.createDataFrame([], schema), "2024-01-01T00:00:00Z"), folder + "-empty")
+    assert read_archives(spark, folder + "-empty").isEmpty()
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies</div>
     <main><header><h1>Title &amp; more</h1></header><p>First  <b>bold</b>ly<br>said.<p>Second.<div class="ad-slot">Buy</div><form>Mail</form><p>End</p>
