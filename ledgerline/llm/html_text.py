@@ -27,8 +27,8 @@ _PIECE = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset(
@@ -41,11 +41,34 @@ ASIDE = frozenset("head nav footer aside form menu dialog button select object c
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login nav navbar navigation menu breadcrumb breadcrumbs sidebar widget related recommended recommendations share sharing social footer comment comments commentlist disqus reply replies respond pagination pager toolbar search complementary contentinfo".split()
 )
+#: Words that say nothing about a part; an id is often made from a heading's words, so it counts only without others.
+PLAIN_NAMES = frozenset("area bar block bottom box column container content footer form group header inner item left links list main outer page panel right section site top wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Classes of article elements that are a reader's comment.
+COMMENTS = frozenset(["comment", "reply"])
 #: These may hold the article's title, so they count as aside outside the article only.
 HEADERS = frozenset(["header", "masthead", "topbar"])
 ARTICLE = frozenset(["article", "main"])
 
 
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _PART.findall(names)}
+
+
+def _is_aside(name: str, attributes: str, inside: bool) -> bool:
+    """Whether the attributes of an element say that it is hidden or no part of an article."""
+    values = {found[1].lower(): found[2] or found[3] or found[4] or "" for found in _ATTRIBUTE.finditer(attributes)}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or _NO_DISPLAY.search(values.get("style", "")):
+        return True
+    if name in ARTICLE:
+        return not COMMENTS.isdisjoint(values.get("class", "").lower().split())
+    if name in HEADINGS:
+        return False
+    unwanted = ASIDE_NAMES if inside else ASIDE_NAMES | HEADERS
+    own = _words(values.get("id", ""))
+    return bool(_words(f"{values.get('class', '')} {values.get('role', '')}") & unwanted) or bool(own & unwanted and own <= unwanted | PLAIN_NAMES)
+
+
 def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Tags and texts in page order: tag name or ``""``, text, whether inside an article, whether aside from it."""
     stack: list[tuple[str, bool, bool]] = []  # open elements: name, inside an article, aside
@@ -69,9 +92,8 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if name not in VOID and not found[4].rstrip().endswith("/"):
                 inside = inside or name in ARTICLE
                 aside = aside or name in ASIDE or (name == "header" and not inside)
-                if not aside and found[4] and name not in ARTICLE and name not in ("html", "body"):
-                    names = {w.lower() for m in _NAMES.finditer(found[4]) for w in _PART.findall(m[1] or m[2] or m[3] or "")}
-                    aside = bool(names & ASIDE_NAMES) or (not inside and bool(names & HEADERS)) or bool(_HIDDEN.search(found[4]))
+                if not aside and found[4] and name not in ("html", "body"):
+                    aside = _is_aside(name, found[4], inside)
                 stack.append((name, inside, aside))
         yield name, "", inside, aside
 
@@ -87,12 +109,16 @@ class Weights:
 
 
 def learn_weights(pages: DataFrame, page_html: str = "html", rows: int = TRAINING_PAGES) -> Weights:
-    """Weights from at most ``rows`` pages that mark their article, chosen by hash.
+    """Weights from ``rows`` different pages that mark their article, chosen by hash, and their copies.
+
+    Only hashes are ordered; the pages are read where they lie.
 
     A tag weighs the more against a region the more often it stands outside
     articles.  Without such pages the weights are fixed ones.
     """
-    labelled = pages.filter(F.lower(page_html).contains("<article")).select(F.col(page_html).alias("page")).orderBy(F.xxhash64("page")).limit(rows)
+    labelled = pages.filter(F.lower(page_html).contains("<article")).select(F.col(page_html).alias("page"))
+    highest = labelled.select(F.xxhash64("page").alias("hash")).distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    labelled = labelled.filter(F.xxhash64("page") <= F.lit(highest).cast("long"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -91,6 +91,13 @@ def test_main_text():
     assert main_text(None, Weights()) == main_text("", Weights()) == ""
 
 
+def test_names_made_from_headings_and_titles_drop_nothing():
+    page = """<main><h1 id="how-search-works">How search works</h1><section id="related-work"><h2 id="related">Related work</h2><p>Much came
+    before.</p></section><p>Read <a href="/t" title="the hidden life of trees">about trees</a>.</p><p hidden>Draft</p><p style="color:red; display: none">Old</p>
+    <div id="comments-section"><p>First!</p></div></main><article class="comment"><p>Nice words here.</p></article>"""
+    assert main_text(page, Weights()) == "How search works\n\nRelated work\n\nMuch came before.\n\nRead about trees."
+
+
 def test_parts_between_short_paragraphs_cost_nothing(spark):
     menu = '<div class="menu"><ul>' + '<li><a href="/x">Link</a></li>' * 40 + "</ul></div>" + "<div></div>" * 40
     title, end = "How the old harbour town came back to life last spring", "That was all for the year."
