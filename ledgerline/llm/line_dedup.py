@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,6 @@ def lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, pattern)).otherwise(F.split(_marked(text), MARK))
 
 
-def line_count(text: Column) -> Column:
-    """Number of ``lines``, without splitting the text."""
-    text = F.coalesce(text, F.lit(""))
-    marks = F.char_length(_marked(text)) - F.char_length(text)
-    return F.when(F.contains(text, F.lit(MARK)), F.size(lines(text))).otherwise(marks + 1).cast("long")
-
-
 def _chars(line: Column) -> Column:
     """Length of ``line`` with the blank that ends it, also where the text stops before that."""
     return F.greatest(F.length(line), F.length(F.rtrim(F.replace(line, F.lit("\n"), F.lit(" ")))) + 1)
@@ -53,17 +47,19 @@ def _chars(line: Column) -> Column:
 
 def _reach(chars: Column, first: Column, step: int, min_chars: int) -> Column:
     """How many lines a run needs that starts at line ``first`` (from 1) and goes on, or back if ``step`` is -1; NULL if the text ends before."""
-    three = reduce(Column.__add__, (F.get(chars, first - 1 + step * k) for k in range(WINDOW)))
+    # Few lines are nearly always enough; adding them up directly is much cheaper than the fold.
+    totals = list(accumulate(F.get(chars, first - 1 + step * k) for k in range(WINDOW + 5)))
     most = max(WINDOW, min_chars)  # no line is shorter than one character
     ahead = F.slice(chars, first, F.lit(most)) if step > 0 else F.reverse(F.slice(chars, F.greatest(first - most + 1, F.lit(1)), F.least(first, F.lit(most))))
     enough = lambda run: (run["n"] >= WINDOW) & (run["chars"] >= min_chars)
     add = lambda run, c: F.when(enough(run), run).otherwise(F.struct((run["n"] + 1).alias("n"), (run["chars"] + c).alias("chars")))
     counted = F.aggregate(ahead, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), add, lambda run: F.when(enough(run), run["n"]))
-    return F.when(three >= min_chars, F.lit(WINDOW)).otherwise(counted)
+    few = reduce(lambda case, n: case.when(totals[n - 1] >= min_chars, n), range(WINDOW, len(totals) + 1), F)
+    return few.otherwise(counted)
 
 
 def _runs(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``keys``: hashes of the shortest runs that start at each line, then of those that end at each line.
+    """``doc_id``, ``text_key``, ``n_lines`` and ``keys``: hashes of the shortest runs that start at each line, then of those that end at each line.
 
     A run has at least ``WINDOW`` lines and ``min_chars`` characters.  Where
     the text has none the hash is NULL, and so it is for a run that ends at
@@ -89,7 +85,7 @@ def _runs(documents: DataFrame, doc_id: str, text: str, min_chars: int) -> DataF
 
     places = lambda low: F.sequence(F.lit(low), F.size("chars") - WINDOW + low)
     keys = F.concat(F.transform(places(1), onward), F.transform(places(WINDOW), back))
-    return rows.select("doc_id", "text_key", F.when(F.size("chars") >= WINDOW, keys).alias("keys"))
+    return rows.select("doc_id", "text_key", F.size("chars").cast("long").alias("n_lines"), F.when(F.size("chars") >= WINDOW, keys).alias("keys"))
 
 
 def _run_at(chars: Column, place: Column, min_chars: int) -> Column:
@@ -131,9 +127,12 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     counted = runs.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     later = runs.join(counted.filter("first < last").select("key", "first"), "key").filter("place > first")
     before = F.pmod("place", F.lit(size))
-    starts = later.groupBy(F.call_function("div", F.col("place") - before, F.lit(size)).alias("_order"), F.col("text_key").alias("_text_key")).agg(F.collect_set(before.cast("int") + 1).alias("_starts"))
+    starts = later.select(F.call_function("div", F.col("place") - before, F.lit(size)).alias("_order"), F.col("text_key").alias("_text_key"), (before.cast("int") + 1).alias("start"))
+    if counts:
+        starts = starts.unionByName(stored.select(order(F.col("doc_id")).cast("long").alias("_order"), F.col("text_key").alias("_text_key"), F.col("n_lines").alias("_n_lines")), True)
+    starts = starts.groupBy("_order", "_text_key").agg(F.collect_set("start").alias("_starts"), *([F.max("_n_lines").alias("_n_lines")] if counts else []))
     same = (order(F.col(doc_id)).cast("long") == F.col("_order")) & (F.xxhash64(text) == F.col("_text_key"))
-    changed = F.col("_starts").isNotNull()
+    changed = F.size("_starts") > 0
     # Only texts that lose something are split into lines again.
     joined = documents.join(starts, same, "left").withColumn("_lines", F.when(changed, lines(F.col(text))))
     joined = joined.withColumn("_chars", F.transform("_lines", _chars))
@@ -141,5 +140,5 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     kept = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "_covered")
     out = {text: F.when(changed, F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i)), "")).otherwise(F.col(text))}
     if counts:
-        out |= {"n_lines": line_count(F.col(text)), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
-    return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_chars", "_covered")
+        out |= {"n_lines": F.col("_n_lines"), "n_removed": F.when(changed, F.size("_covered")).otherwise(0).cast("long")}
+    return joined.withColumn("_covered", covered).withColumns(out).drop("_order", "_text_key", "_starts", "_lines", "_chars", "_covered", "_n_lines")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.line_dedup import line_count, lines, remove_repeated_lines
+from ledgerline.llm.line_dedup import lines, remove_repeated_lines
 from tests.conftest import spark
 
 PASSAGE = "The harbour was closed for repairs. Boats waited outside the wall, and nobody knew for how long."
@@ -88,7 +88,15 @@ def test_lines_restore_the_text(spark):
     text = "a, b; c.\n\n  d! ￿ e? f"
     df = spark.createDataFrame([(text,), (text.replace("￿", "g"),), ("",)], "text string")
     assert [("".join(r[0])) for r in df.select(lines(df.text)).collect()] == [text, text.replace("￿", "g"), ""]
-    assert df.filter(line_count(df.text) != F.size(lines(df.text))).isEmpty()
+
+
+def test_lines_are_counted(spark):
+    # Two rows share an id, and two are the same row.
+    rows = TEXTS + [(1, "Two, clauses"), (6, "One line only")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_lines(df).groupBy("doc_id").agg(F.sum("n_lines")).collect()
+    want = {i: sum(r[0] for r in df.filter(df.doc_id.eqNullSafe(i)).select(F.size(lines(df.text))).collect()) for i, _ in rows}
+    assert {r[0]: r[1] for r in got} == want
 
 
 def test_empty_table(spark):
