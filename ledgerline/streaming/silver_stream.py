@@ -64,4 +64,4 @@ def stream_orders_to_silver(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read(pipeline.SILVER_TABLE)
+    return pipeline.merged_silver(store)
