@@ -31,7 +31,7 @@ from ledgerline.plans import erasure, gold, history, load_audit, pipeline, quali
 from ledgerline.plans.silver import WINNER_ORDER, batch_versions, silver_first_load, silver_rows
 from ledgerline.plans.star import SALES_ENTITY, Star, customer_lookup, entity_view, master_entities, publish_entities, star_wide_view
 from ledgerline.schemas import ORDER_KEY, SILVER_COLUMNS
-from ledgerline.session import materialize, work_area
+from ledgerline.session import materialize, small_scans, work_area
 from ledgerline.sources import archives as arch
 from ledgerline.sources import csv_folder
 from ledgerline.sources.bronze import parse_order_lines
@@ -65,7 +65,8 @@ def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """First Silver load of all Bronze lines, written once because every
     Gold build reads it."""
-    return materialize(silver_first_load(typed_lines(spark, tables_dir), CUTOFF, run_ts), "silver")
+    with small_scans(spark):
+        return materialize(silver_first_load(typed_lines(spark, tables_dir), CUTOFF, run_ts), "silver")
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:

@@ -40,3 +40,9 @@ def test_stored_silver_is_sorted_in_small_parts(spark, lines):
     assert silver.count() == 800
     assert silver.select("FileName").distinct().count() >= 4
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_silver_in_memory_is_sorted_in_small_parts(spark, lines, monkeypatch):
+    typed_lines = jobs.typed_lines
+    monkeypatch.setattr(jobs, "typed_lines", lambda *place: reading_task(typed_lines(*place)))
+    assert jobs.silver(spark, lines).select("FileName").distinct().count() >= 4
