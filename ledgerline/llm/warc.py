@@ -38,7 +38,9 @@ def page_records(pages: DataFrame, date: str, page_id: str = "page_id", url: str
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(page_id).cast("long").alias("id"), F.col(url).alias("url"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
     known = rows.filter(F.col("id").isNotNull() & (F.octet_length("payload") >= least_bytes)).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    rows = rows.join(known.filter("first < last").select("digest", "first"), "digest", "left")
+    # Written first, so that Spark knows the size of the list: a short one is sent to the pages, which then do not move.
+    repeated = materialize(known.filter("first < last").select("digest", "first"), "warc-repeated")
+    rows = rows.join(repeated, "digest", "left")
     again = F.coalesce((F.col("id") != F.col("first")) & (F.octet_length("payload") >= least_bytes), F.lit(False))
     block = F.when(again, F.lit("")).otherwise(F.concat(F.lit(HTTP), "payload"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))

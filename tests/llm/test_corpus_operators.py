@@ -83,6 +83,15 @@ def test_a_page_may_quote_records_of_its_own_archive(spark):
     assert read_archives(spark, folder + "-empty").isEmpty()
 
 
+def test_pages_do_not_move_to_find_few_copies(spark, tmp_path):
+    # Made-up pages, two of them equal.
+    spark.createDataFrame([(i, "u", f"<p>{i % 39}</p>") for i in range(40)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages")
+    records = page_records(spark.read.parquet(f"{tmp_path}/pages"), "2024-01-01T00:00:00Z")
+    assert "Exchange hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert records.filter("value like '%WARC-Type: revisit%WARC-Refers-To: <urn:page:0>%'").count() == 1
+    assert records.count() == 40
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies</div>
     <main><header><h1>Title &amp; more</h1></header><p>First  <b>bold</b>ly<br>said.<p>Second.<div class="ad-slot">Buy</div><form>Mail</form><p>End</p>
