@@ -9,6 +9,8 @@ from ledgerline.operators.merge import (
     distinct_members,
     insert_missing,
     merge_into,
+    merge_newest,
+    merge_replacing,
     new_members,
     replace_keys,
 )
@@ -27,6 +29,8 @@ __all__ = [
     "max_key",
     "max_key_value",
     "merge_into",
+    "merge_newest",
+    "merge_replacing",
     "new_members",
     "null_safe_match",
     "preview",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import date_key, item_part, month_label, name_part, sales_amount, year_month
-from ledgerline.operators import extend_dimension, merge_into, splittable
+from ledgerline.operators import extend_dimension, merge_into, merge_replacing, splittable
 from ledgerline.schemas import (
     AMOUNT,
     CUSTOMER_KEY,
@@ -206,4 +206,4 @@ def build_fact(silver: DataFrame, customers: DataFrame | None, products: DataFra
 def merge_fact(existing: DataFrame, fact: DataFrame) -> DataFrame:
     """Upsert the fact on the order key: matched rows are replaced, unmatched
     stored rows kept, new rows inserted."""
-    return merge_into(existing.select(*FACT_COLUMNS), fact, ORDER_KEY)
+    return merge_replacing(existing.select(*FACT_COLUMNS), fact, ORDER_KEY)

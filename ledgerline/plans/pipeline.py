@@ -24,7 +24,7 @@ from ledgerline.plans.silver import (
     chunks,
     empty_silver,
     merge_batches,
-    merge_silver,
+    merge_lines,
     newest_versions,
     silver_first_load,
 )
@@ -61,13 +61,13 @@ def accepted_lines(store: TableStore, lines: DataFrame) -> DataFrame:
 
 
 def load_silver(store: TableStore, typed: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Create Silver from the typed lines, or upsert them into it.
-
-    The merge reads its source twice (matched rows and new keys); adaptive
-    execution reuses the source's shuffle, so it is computed once."""
-    source = silver_first_load(accepted_lines(store, typed), cutoff, run_ts)
-    merged = merge_silver(store.read(SILVER_TABLE), source) if store.exists(SILVER_TABLE) else source.select(*SILVER_COLUMNS)
+    """Create Silver from the typed lines, or upsert them into it."""
+    lines = accepted_lines(store, typed)
     with small_scans(store.spark):
+        if store.exists(SILVER_TABLE):
+            merged = merge_lines(store.read(SILVER_TABLE), lines, cutoff, run_ts)
+        else:
+            merged = silver_first_load(lines, cutoff, run_ts).select(*SILVER_COLUMNS)
         return store.write(SILVER_TABLE, merged)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_email, clean_name, flag_before
 from ledgerline.functions.flags import DEFAULT_CUTOFF
-from ledgerline.operators import keep_greatest, merge_into
+from ledgerline.operators import keep_greatest, merge_into, merge_newest
 from ledgerline.operators.dedup import null_safe_match
 from ledgerline.schemas import ORDER_FIELDS, ORDER_KEY, SILVER, SILVER_COLUMNS
 
@@ -75,6 +75,16 @@ def merge_silver(target: DataFrame, source: DataFrame) -> DataFrame:
     return merge_into(target.select(*SILVER_COLUMNS), source.select(*SILVER_COLUMNS), ORDER_KEY, MERGE_UPDATE)
 
 
+def merge_lines(
+    target: DataFrame,
+    typed: DataFrame,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    run_ts: dt.datetime | Column | None = None,
+) -> DataFrame:
+    """``merge_silver`` of typed lines that are still to be deduplicated, for loads as large as the table."""
+    return merge_newest(target.select(*SILVER_COLUMNS), silver_rows(typed, cutoff, run_ts), ORDER_KEY, WINNER_ORDER, MERGE_UPDATE)
+
+
 def empty_silver(spark) -> DataFrame:
     return spark.createDataFrame([], SILVER)
 

@@ -1,5 +1,6 @@
 """Generic operators on small hand-made tables."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,9 +13,13 @@ from ledgerline.operators import (
     latest_rows,
     max_key,
     merge_into,
+    merge_newest,
+    merge_replacing,
     new_members,
     preview,
 )
+from ledgerline.operators import merge
+from ledgerline.plans.gold import FACT, merge_fact
 
 
 def rows(df, *order):
@@ -42,6 +47,32 @@ def test_merge_updates_every_copy_and_keeps_unlisted_columns(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast", [500_000, 0])
+def test_merges_by_key_give_the_rows_of_merge_into(spark, monkeypatch, broadcast):
+    """Repeated and partly NULL keys on both sides, more and fewer of them matched than not."""
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", broadcast)
+    schema = "k string, n int, v string, created int"
+    stored = [("a", 1, "old", 1), ("a", 1, "old", 1), ("a", 1, "old2", 2), (None, 2, "x", 3), (None, None, "y", 4), (None, None, "z", 4), ("b", None, "keep", 5)]
+    lines = [("a", 1, None, 9), ("a", 1, "new", 9), (None, None, "n", 9), ("b", 3, "ins", 9), ("b", 3, "int", 9), ("", 0, "zero", 9), (None, 0, "ins", 9)]
+    for target, arriving in ((stored, lines), (stored + [("c", i, "c", i) for i in range(9)], lines), (stored, []), ([], lines)):
+        target, arriving = spark.createDataFrame(target, schema), spark.createDataFrame(arriving, schema)
+        source = keep_greatest(arriving, ["k", "n"], ["v"])
+        assert rows(merge_newest(target, arriving, ["k", "n"], ["v"], ["v"])) == rows(merge_into(target, source, ["k", "n"], ["v"]))
+        assert rows(merge_replacing(target, source, ["k", "n"])) == rows(merge_into(target, source, ["k", "n"]))
+
+
+def test_reloaded_facts_stay_where_they_are(spark):
+    fact = spark.createDataFrame([(f"SO{i}", 1, i, i, None, None, 2, None, None, None) for i in range(50)], FACT)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_fact(fact, fact)
+        assert rows(merged) == rows(fact)
+        assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_insert_missing_never_updates(spark):
     target = spark.createDataFrame([("a", 1)], "k string, id long")
     source = spark.createDataFrame([("a", 9), ("b", 2)], "k string, id long")
